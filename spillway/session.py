@@ -57,10 +57,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def derby_url(folder: str, create: bool = True) -> str:
-    """JDBC URL of an embedded Derby database kept in ``folder``.
+def derby_memory_url(name: str) -> str:
+    """JDBC URL of an embedded in-memory Derby database called ``name``.
 
-    Embedded Derby runs inside the JVM and opens no port; it stands in for a
-    relational database or warehouse in tests and single-machine runs.
+    Embedded Derby runs inside the JVM, opens no port and keeps nothing on
+    disk; it stands in for a relational database or warehouse in tests and
+    single-machine runs.  Only this process sees it.
     """
-    return f"jdbc:derby:{folder}" + (";create=true" if create else "")
+    return f"jdbc:derby:memory:{name};create=true"
+
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
