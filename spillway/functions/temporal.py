@@ -16,7 +16,7 @@ ORDER_DATE_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy"]
 def parse_date(c: Column | str, formats: Sequence[str] = ORDER_DATE_FORMATS) -> Column:
     """First format that parses the whole text wins; no format gives NULL.  No trimming."""
     col = as_column(c)
-    return F.coalesce(*[F.try_to_date(col, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(col, f) for f in formats])
 
 
 def parse_timestamp(c: Column | str, formats: Sequence[str]) -> Column:
