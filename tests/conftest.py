@@ -75,6 +75,8 @@ def normalise(value):
     import datetime
     import decimal
 
+    if hasattr(value, "asDict"):
+        return normalise(value.asDict())
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
@@ -85,8 +87,6 @@ def normalise(value):
         return tuple(normalise(v) for v in value)
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
-    if hasattr(value, "asDict"):
-        return tuple(normalise(v) for v in value)
     return value
 
 
