@@ -143,6 +143,45 @@ def run_stage_load(lines: DataFrame, out_dir: str) -> DataFrame:
     return loaded
 
 
+def auto_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Standing load: every new stage file is loaded once, whatever the restarts or replays.
+
+    ``stream`` delivers stage lines; each micro-batch must hold whole files
+    (true when each arriving source file carries whole stage files).  Per
+    batch, files already in the ledger of *earlier* batches are skipped, the
+    rest are classified, and loaded rows, rejects and ledger entries are
+    written as partition ``batch_id=N`` of ``out_dir/loaded``,
+    ``out_dir/rejects`` and ``out_dir/ledger``.  A replayed batch recomputes
+    the same result and replaces its own partitions, so it changes nothing.
+    """
+    from spillway.session import path_exists
+    from spillway.sinks.files import write_batch_partition
+    from spillway.streaming.runner import run_to_end
+
+    ledger = f"{out_dir}/ledger"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = batch
+        if path_exists(spark, ledger):
+            seen = spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).select("file_path")
+            lines = lines.join(seen, "file_path", "left_anti")
+        classified = classify_lines(lines).drop("fields").persist()
+        try:
+            write_batch_partition(loaded_rows(classified), f"{out_dir}/loaded", batch_id)
+            write_batch_partition(rejected_lines(classified), f"{out_dir}/rejects", batch_id)
+            write_batch_partition(lines.select("file_path", "file_arrived_at").distinct(), ledger, batch_id)
+        finally:
+            classified.unpersist()
+
+    run_to_end(stream, handle, checkpoint)
+
+
+def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The marketing table as loaded by :func:`auto_ingest`."""
+    return spark.read.parquet(f"{out_dir}/loaded").select(*LINE_KEY, *TABLE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables: each takes (spark, data_dir) and returns its result.
 
@@ -188,5 +227,14 @@ def distinct_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_ads_approx(stage_load(_lines(spark, data_dir)))
 
 
+def auto_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the standing load over the stage until it is drained; returns the table's content."""
+    from spillway.streaming.sources import table_stream
+
+    out = run_dir(spark, "marketing-stream")
+    auto_ingest(table_stream(spark, data_dir, "ad_stage_lines"), out, f"{out}/checkpoint")
+    return ingested_rows(spark, out)
+
+
 def daily_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_daily_monitor(_lines(spark, data_dir))

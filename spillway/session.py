@@ -52,6 +52,13 @@ def work_dir(spark: SparkSession) -> str:
     return _LOCAL_SCRATCH[key].rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
