@@ -143,20 +143,17 @@ def run_stage_load(lines: DataFrame, out_dir: str) -> DataFrame:
     return loaded
 
 
-def auto_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Standing load: every new stage file is loaded once, whatever the restarts or replays.
+def ingest_batch_handler(out_dir: str):
+    """The micro-batch handler of :func:`auto_ingest` writing under ``out_dir``.
 
-    ``stream`` delivers stage lines; each micro-batch must hold whole files
-    (true when each arriving source file carries whole stage files).  Per
-    batch, files already in the ledger of *earlier* batches are skipped, the
-    rest are classified, and loaded rows, rejects and ledger entries are
+    Per batch, files already in the ledger of *earlier* batches are skipped,
+    the rest are classified, and loaded rows, rejects and ledger entries are
     written as partition ``batch_id=N`` of ``out_dir/loaded``,
     ``out_dir/rejects`` and ``out_dir/ledger``.  A replayed batch recomputes
     the same result and replaces its own partitions, so it changes nothing.
     """
     from spillway.session import path_exists
     from spillway.sinks.files import write_batch_partition
-    from spillway.streaming.runner import run_to_end
 
     ledger = f"{out_dir}/ledger"
 
@@ -174,7 +171,20 @@ def auto_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
         finally:
             classified.unpersist()
 
-    run_to_end(stream, handle, checkpoint)
+    return handle
+
+
+def auto_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Standing load: every new stage file is loaded once, whatever the restarts or replays.
+
+    ``stream`` delivers stage lines; each micro-batch must hold whole files
+    (true when each arriving source file carries whole stage files).  The
+    checkpoint records the source files already read; see
+    :func:`ingest_batch_handler` for what each batch writes.
+    """
+    from spillway.streaming.runner import run_to_end
+
+    run_to_end(stream, ingest_batch_handler(out_dir), checkpoint)
 
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
