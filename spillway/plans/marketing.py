@@ -119,6 +119,12 @@ def audience_kpis(loaded: DataFrame) -> DataFrame:
     return _kpis(loaded, ["age", "gender"])
 
 
+def campaign_daily_trend(lines: DataFrame) -> DataFrame:
+    """Campaign metrics per arrival day of the stage files, for trend charts."""
+    loaded = classify_lines(lines).filter(F.col("reason").isNull()).withColumn("day", F.to_date("file_arrived_at"))
+    return _kpis(loaded, ["day", "xyz_campaign_id"])
+
+
 def distinct_ads_approx(loaded: DataFrame) -> DataFrame:
     """Exact rows and approximate distinct ads per campaign."""
     return approx_distinct(loaded, ["xyz_campaign_id"], "ad_id", "distinct_ads")
@@ -225,6 +231,10 @@ def audience_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience_kpis(stage_load(_lines(spark, data_dir)))
 
 
+def campaign_daily_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_daily_trend(_lines(spark, data_dir))
+
+
 def stage_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_list(_lines(spark, data_dir))
 

@@ -92,6 +92,11 @@ CAMPAIGN_KPIS_SQL = _KPIS.format(dims="xyz_campaign_id", loaded=STAGE_LOAD_SQL)
 # Dashboard metrics per audience segment.
 AUDIENCE_KPIS_SQL = _KPIS.format(dims="age, gender", loaded=STAGE_LOAD_SQL)
 
+# Dashboard metrics per arrival day and campaign.
+CAMPAIGN_DAILY_TREND_SQL = _KPIS.format(
+    dims="day, xyz_campaign_id",
+    loaded=f"SELECT CAST(file_arrived_at AS DATE) AS day, * FROM ({CLASSIFIED_SQL}) WHERE reason IS NULL")
+
 # Stage file listing.
 STAGE_LIST_SQL = """
 SELECT file_path, count(*) AS lines, sum(octet_length(encode(line)) + 1) AS text_bytes,

@@ -41,6 +41,7 @@ def test_loaded_plus_rejected_is_input(lines):
     (marketing.file_load_report, marketing_sql.FILE_LOAD_REPORT_SQL),
     (marketing.stage_list, marketing_sql.STAGE_LIST_SQL),
     (marketing.ingest_daily_monitor, marketing_sql.INGEST_DAILY_MONITOR_SQL),
+    (marketing.campaign_daily_trend, marketing_sql.CAMPAIGN_DAILY_TREND_SQL),
 ])
 def test_line_reports_match_sql(lines, con, fn, sql):
     assert_same(fn(lines), con, sql)
