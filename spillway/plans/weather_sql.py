@@ -8,9 +8,9 @@ the tests compare the two.
 # Clean forecast rows of every successful response.
 FORECAST_TABLE_SQL = """
 WITH ok AS (
-  SELECT response_id, city_id, requested_at, CAST(body AS JSON) AS j
+  SELECT response_id, city_id, requested_at, try(CAST(body AS JSON)) AS j
   FROM forecast_responses
-  WHERE status_code = 200 AND json_valid(body) AND json_type(CAST(body AS JSON), '$.list') = 'ARRAY'
+  WHERE status_code = 200 AND json_valid(body) AND json_type(try(CAST(body AS JSON)), '$.list') = 'ARRAY'
 ), rec AS (
   SELECT response_id, city_id, requested_at, CAST(i AS INTEGER) AS record_index,
          json_extract(j, concat('$.list[', i, ']')) AS r
@@ -51,10 +51,10 @@ SELECT response_id, city_id, requested_at,
        WHEN status_code IS NULL THEN 'transport_error'
        WHEN status_code <> 200 THEN 'http_status'
        ELSE 'invalid_body' END AS reason,
-  CAST(CASE WHEN ok THEN json_array_length(CAST(body AS JSON), '$.list') ELSE 0 END AS INTEGER) AS records
+  CAST(CASE WHEN ok THEN json_array_length(try(CAST(body AS JSON)), '$.list') ELSE 0 END AS INTEGER) AS records
 FROM (
   SELECT *, COALESCE(status_code = 200 AND json_valid(body)
-                     AND json_type(CAST(body AS JSON), '$.list') = 'ARRAY', FALSE) AS ok
+                     AND json_type(try(CAST(body AS JSON)), '$.list') = 'ARRAY', FALSE) AS ok
   FROM forecast_responses
 )
 """
