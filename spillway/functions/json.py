@@ -56,3 +56,11 @@ def variant_kind(v: Column) -> Column:
 def json_records(text: Column, schema: str) -> Column:
     """``from_json`` with a corrupt-record field, keeping partial results."""
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
+
+
+def response_array(status: Column, body: Column, field: str, element_schema: str) -> Column:
+    """The ``field`` array of a JSON reply when ``status`` is 200; ``[]`` for any other status,
+    a missing or non-array field, or a body that does not parse."""
+    parsed = F.from_json(body, f"struct<`{field}`:array<{element_schema}>>").getField(field)
+    empty = F.array().cast(f"array<{element_schema}>")
+    return F.coalesce(F.when(status == 200, parsed), empty)
