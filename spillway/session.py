@@ -75,3 +75,28 @@ def derby_memory_url(name: str) -> str:
 
 
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
+                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a run reading ``input_bytes`` on the given cluster.
+
+    Shuffle partitions are sized so that each holds about
+    ``target_partition_bytes`` of input (adaptive execution coalesces them
+    when the data shrinks), and never fewer than two waves of tasks.  Skewed
+    joins are split at runtime, and streaming state lives in RocksDB so that
+    large deduplication and aggregation states spill to local disk.
+    """
+    cores = max(1, executor_cores * executors)
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
