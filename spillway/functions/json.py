@@ -48,8 +48,17 @@ def is_json_object(text: Column) -> Column:
     return F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{")
 
 
+def variant_is_object(v: Column) -> Column:
+    """True when the variant value is a JSON object; cheap, as no field is extracted."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
 def variant_kind(v: Column) -> Column:
-    """Top-level kind of a variant value: OBJECT, ARRAY, STRING, BIGINT, VOID ..."""
+    """Top-level kind of a variant value: OBJECT, ARRAY, STRING, BIGINT, VOID ...
+
+    This renders the schema of the whole value; use it on scalars, and
+    :func:`variant_is_object` to test large values for being objects.
+    """
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
