@@ -77,6 +77,20 @@ def derby_memory_url(name: str) -> str:
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
+def derby_connection(spark: SparkSession, name: str):
+    """Connection to an embedded in-memory Derby database called ``name``.
+
+    Derby's log goes to the JVM's standard error instead of a file in the
+    working directory.
+    """
+    from spillway.sinks.jdbc import Connection
+
+    system = spark.sparkContext._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.field") is None:
+        system.setProperty("derby.stream.error.field", "java.lang.System.err")
+    return Connection(derby_memory_url(name), {"driver": DERBY_DRIVER})
+
+
 def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
                      target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for a run reading ``input_bytes`` on the given cluster.

@@ -42,10 +42,14 @@ class TableSpec:
 def create_table(spark: SparkSession, spec: TableSpec, location: str) -> str:
     """Create the namespace and the table (if absent) at ``location``; return its name.
 
+    A new namespace is located beside the table's folder, so nothing is
+    written to the session's default warehouse folder.
+
     The column list carries the declared types and ``NOT NULL``; the primary
     key is recorded as a table property, since file tables cannot enforce it.
     """
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{spec.namespace}`")
+    parent = location.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{spec.namespace}` LOCATION '{parent}/{spec.namespace}.db'")
     props = f"TBLPROPERTIES ('primary_key' = '{','.join(spec.primary_key)}')" if spec.primary_key else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{spec.namespace}`.`{spec.name}` ({spec.ddl_columns()}) "

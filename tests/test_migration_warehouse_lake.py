@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, spark_rows
 from spillway.plans import lake, migration, migration_sql, warehouse
-from spillway.session import DERBY_DRIVER, derby_memory_url, read_table
-from spillway.sinks.jdbc import Connection, jdbc_append_atomic
+from spillway.session import derby_connection, read_table
+from spillway.sinks.jdbc import jdbc_append_atomic
 from spillway.sources.jdbc import warehouse_scan
 from spillway.sources.rest import rest_scan
 
@@ -64,7 +64,7 @@ def test_key_status_cases(spark):
 
 
 def _database(spark, orders):
-    conn = Connection(derby_memory_url(f"t_{uuid.uuid4().hex[:8]}"), {"driver": DERBY_DRIVER})
+    conn = derby_connection(spark, f"t_{uuid.uuid4().hex[:8]}")
     orders.write.format("jdbc").options(**conn.options()).option("dbtable", "LEGACY_ORDERS").save()
     return conn
 
@@ -89,7 +89,7 @@ def test_round_trip_replaces_target(spark, sides, con):
 
 
 def test_atomic_append_keeps_nulls(spark):
-    conn = Connection(derby_memory_url(f"t_{uuid.uuid4().hex[:8]}"), {"driver": DERBY_DRIVER})
+    conn = derby_connection(spark, f"t_{uuid.uuid4().hex[:8]}")
     df = spark.createDataFrame([(1, None, date(2025, 1, 1), Decimal("1.25")), (2, "x", None, None)],
                                "id bigint, s string, d date, m decimal(12,2)")
     jdbc_append_atomic(df, conn, "T")

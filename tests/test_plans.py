@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spillway.plans import marketing, orders, profiles, ticker, weather
-from spillway.session import DERBY_DRIVER, derby_memory_url, read_table
-from spillway.sinks.jdbc import Connection
+from spillway.session import derby_connection, read_table
 from spillway.sources.jdbc import warehouse_scan
 
 
@@ -41,7 +40,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
 
 
 def test_jdbc_filters_reach_the_database(spark, small_dir):
-    conn = Connection(derby_memory_url(f"p_{uuid.uuid4().hex[:8]}"), {"driver": DERBY_DRIVER})
+    conn = derby_connection(spark, f"p_{uuid.uuid4().hex[:8]}")
     read_table(spark, small_dir, "legacy_orders").write.format("jdbc").options(**conn.options()) \
         .option("dbtable", "LEGACY_ORDERS").save()
     df = warehouse_scan(spark, conn, "LEGACY_ORDERS").filter(F.col("order_line_id") > 100).select("order_line_id")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from spillway.plans import marketing, orders
-from spillway.session import DERBY_DRIVER, derby_memory_url, read_table
-from spillway.sinks.jdbc import Connection
+from spillway.session import derby_connection, read_table
 from spillway.sources.jdbc import warehouse_scan
 from spillway.streaming.sources import file_stream
 
@@ -55,7 +54,7 @@ def test_order_ingest_stream_loads_each_file_once(spark, data_root, tmp_path):
     ordered = notes.orderBy("sent_at").collect()
     cut = ordered[len(ordered) // 2].sent_at
     _arrive(notes.filter(F.col("sent_at") < cut), queue, "a")
-    conn = Connection(derby_memory_url(f"s_{uuid.uuid4().hex[:8]}"), {"driver": DERBY_DRIVER})
+    conn = derby_connection(spark, f"s_{uuid.uuid4().hex[:8]}")
     orders.notified_ingest_stream(file_stream(spark, queue, notes.schema, 1), lines, conn,
                                   str(tmp_path / "outcomes"), str(tmp_path / "cp"))
     _arrive(notes.filter(F.col("sent_at") >= cut), queue, "b")
