@@ -126,21 +126,25 @@ def _date(c: str) -> str:
 
 
 def _int(c: str) -> str:
-    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+
+
+def _num(c: str, t: str) -> str:
+    return f"CASE WHEN NOT regexp_matches({c}, '^\\s|\\s$') THEN TRY_CAST({c} AS {t}) END"
 
 
 # Typed order lines.
 DATES_PARSE_SQL = f"""
 SELECT bucket, object_key, line_no, {_date('OrderDate')} AS order_date, {_date('ShipDate')} AS ship_date,
   CAST({_date('ShipDate')} - {_date('OrderDate')} AS INTEGER) AS days_to_ship,
-  TRY_CAST(Sales AS DECIMAL(12,2)) AS sales, TRY_CAST(Profit AS DECIMAL(12,2)) AS profit,
-  TRY_CAST(Discount AS DOUBLE) AS discount, {_int('Quantity')} AS quantity
+  {_num('Sales', 'DECIMAL(12,2)')} AS sales, {_num('Profit', 'DECIMAL(12,2)')} AS profit,
+  {_num('Discount', 'DOUBLE')} AS discount, {_int('Quantity')} AS quantity
 FROM ({NOTIFIED_LOAD_SQL})
 """
 
 _TYPED = f"""
-  SELECT *, {_date('OrderDate')} AS order_date, TRY_CAST(Sales AS DECIMAL(12,2)) AS sales_value,
-    TRY_CAST(Profit AS DECIMAL(12,2)) AS profit_value, {_int('Quantity')} AS quantity_value
+  SELECT *, {_date('OrderDate')} AS order_date, {_num('Sales', 'DECIMAL(12,2)')} AS sales_value,
+    {_num('Profit', 'DECIMAL(12,2)')} AS profit_value, {_int('Quantity')} AS quantity_value
   FROM ({NOTIFIED_LOAD_SQL})
 """
 
