@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 def safe_udf(fn: Callable[..., Any], return_type: T.DataType | str, default: Any = None, **bound: Any):
     """Wrap ``fn(value, **bound)`` as a pandas UDF whose exceptions give ``default``.
 
-    For a struct ``return_type`` the function returns a dict (or tuple) and
-    ``default`` is a dict of field defaults.
+    For a struct ``return_type`` the function returns a dict keyed by field
+    name and ``default`` is such a dict.
     """
     if isinstance(return_type, str):
         from pyspark.sql.types import _parse_datatype_string
@@ -41,12 +41,8 @@ def safe_udf(fn: Callable[..., Any], return_type: T.DataType | str, default: Any
         names = [f.name for f in return_type.fields]
 
         def run(values: pd.Series) -> pd.DataFrame:
-            rows = [call(v) for v in values]
-            return pd.DataFrame(
-                [[(r or {}).get(n) if isinstance(r, dict) else (r[i] if r else None) for i, n in enumerate(names)]
-                 for r in rows],
-                columns=names,
-            )
+            rows = [call(v) or {} for v in values]
+            return pd.DataFrame([[r.get(n) for n in names] for r in rows], columns=names)
     else:
 
         def run(values: pd.Series) -> pd.Series:

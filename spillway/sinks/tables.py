@@ -45,12 +45,15 @@ def create_table(spark: SparkSession, spec: TableSpec, location: str) -> str:
     A new namespace is located beside the table's folder, so nothing is
     written to the session's default warehouse folder.
 
-    The column list carries the declared types and ``NOT NULL``; the primary
-    key is recorded as a table property, since file tables cannot enforce it.
+    The column list carries the declared types and ``NOT NULL``.  File-based
+    tables enforce neither ``NOT NULL`` nor keys, so both are also recorded
+    as table properties (``not_null``, ``primary_key``) and enforced by the
+    loaders' validation before rows are appended.
     """
     parent = location.rstrip("/").rsplit("/", 1)[0]
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{spec.namespace}` LOCATION '{parent}/{spec.namespace}.db'")
-    props = f"TBLPROPERTIES ('primary_key' = '{','.join(spec.primary_key)}')" if spec.primary_key else ""
+    not_null = ",".join(c.name for c in spec.columns if not c.nullable)
+    props = f"TBLPROPERTIES ('primary_key' = '{','.join(spec.primary_key)}', 'not_null' = '{not_null}')"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{spec.namespace}`.`{spec.name}` ({spec.ddl_columns()}) "
         f"USING parquet LOCATION '{location}' {props}"
