@@ -18,10 +18,18 @@ from spillway.session import read_table, run_dir
 from spillway.sources.catalog import crawl_table, query_files
 
 
-def land_archive(messages: DataFrame, path: str) -> str:
-    """Write the archive of distinct valid messages as JSON files partitioned by broker ``day``."""
-    (archive_rows(distinct_messages(messages)).withColumn("day", F.to_date("timestamp"))
-     .write.mode("errorifexists").partitionBy("day")
+def land_archive(messages: DataFrame, path: str, files_per_day: int | None = None) -> str:
+    """Write the archive of distinct valid messages as JSON files partitioned by broker ``day``.
+
+    ``files_per_day`` spreads each day over that many files by a hash of the
+    message key (one shuffle), so the file count stays days x files_per_day
+    instead of tasks x days; size it to about 256 MB of messages per file.
+    """
+    rows = archive_rows(distinct_messages(messages)).withColumn("day", F.to_date("timestamp"))
+    if files_per_day:
+        bucket = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(files_per_day))
+        rows = rows.repartition("day", bucket)
+    (rows.write.mode("errorifexists").partitionBy("day")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(path))
     return path
 
@@ -39,11 +47,12 @@ GROUP BY day, get_json_object(payload, '$.exchange')
 
 def crawl_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the tick archive, crawl it and register it as a partitioned table; returns the table."""
-    path = land_archive(read_table(spark, data_dir, "quote_messages"), f"{run_dir(spark, 'lake')}/ticks")
+    path = land_archive(read_table(spark, data_dir, "quote_messages"), f"{run_dir(spark, 'lake')}/ticks", files_per_day=1)
     return crawl_table(spark, path, "json", f"tick_archive_{uuid.uuid4().hex[:8]}")
 
 
 def adhoc_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer an ad hoc question with SQL over the landed archive files in place."""
-    path = land_archive(read_table(spark, data_dir, "quote_messages"), f"{run_dir(spark, 'lake-adhoc')}/ticks")
+    path = land_archive(read_table(spark, data_dir, "quote_messages"), f"{run_dir(spark, 'lake-adhoc')}/ticks",
+                        files_per_day=1)
     return query_files(spark, EXCHANGE_ACTIVITY_SQL, {"ticks": ("json", path)})
