@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the marketing jobs return.
+"""Independent SQL (DuckDB dialect) stating what the marketing jobs return.
 
 The statements split stage lines with their own expression and validate with
 DuckDB casts; the tests compare them with the Spark jobs.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the migration checks return."""
+"""Independent SQL (DuckDB dialect) stating what the migration checks return."""
 
 # Rows whose copy counts differ between source and target.
 ROW_DIFFERENCES_SQL = """

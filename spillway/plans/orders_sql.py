@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the order-file jobs return.
+"""Independent SQL (DuckDB dialect) stating what the order-file jobs return.
 
 DuckDB has no lossy UTF-8 decoder, so the statements decode each line by
 splitting its hex form into well-formed UTF-8 sequences and single bytes and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the profile jobs return."""
+"""Independent SQL (DuckDB dialect) stating what the profile jobs return."""
 
 # Every request with its outcome and, when accepted, its typed fields.
 CLASSIFIED_SQL = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the tick-topic jobs return."""
+"""Independent SQL (DuckDB dialect) stating what the tick-topic jobs return."""
 
 from spillway.plans.orders_sql import _UTF8_TOKEN
 

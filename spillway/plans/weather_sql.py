@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the weather jobs return.
+"""Independent SQL (DuckDB dialect) stating what the weather jobs return.
 
 Each statement reads the raw tables by name and computes the job's result
 independently of the Spark code (its own JSON parser, no shared helpers);

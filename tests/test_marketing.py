@@ -1,4 +1,4 @@
-"""Marketing stage load and reports against their reference SQL, plus dialect edge cases."""
+"""Marketing stage load and reports against independent SQL, plus dialect edge cases."""
 
 from __future__ import annotations
 

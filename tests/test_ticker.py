@@ -1,4 +1,4 @@
-"""Tick-topic jobs against reference SQL; streaming restart and replay; publish round trip."""
+"""Tick-topic jobs against independent SQL; streaming restart and replay; publish round trip."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Weather ETL jobs against their reference SQL, plus hand-made edge cases."""
+"""Weather ETL jobs against independent SQL, plus hand-made edge cases."""
 
 from __future__ import annotations
 
