@@ -100,3 +100,11 @@ def test_run_stage_load_creates_table_and_rejects(spark, lines, tmp_path):
     n = loaded.count()
     assert spark.table("store_superstore.marketingdata").count() >= n > 0
     assert spark.read.parquet(f"{out}/rejects").count() == lines.filter("line_no > 1").count() - n
+
+
+def test_preview_returns_distinct_loaded_rows(spark, lines, mid_dir):
+    loaded = marketing.stage_load(lines)
+    got = marketing.preview_job(spark, mid_dir).collect()
+    table_rows = {tuple(r) for r in loaded.select(*marketing.TABLE_COLUMNS).collect()}
+    assert len(got) == min(10, loaded.count())
+    assert len({tuple(r) for r in got}) == len(got) and all(tuple(r) in table_rows for r in got)

@@ -129,3 +129,22 @@ def test_rest_scan_one_row_per_request(spark):
     assert got[1].status == 200 and got[1].body == '{"q": "c1"}'
     assert got[2].status is None and "ConnectionError" in got[2].error
     assert got[3].status == 503
+
+
+def test_adhoc_query_matches_decoded_counts(spark, mid_dir, tmp_path):
+    from spillway.plans import ticker
+
+    messages = read_table(spark, mid_dir, "quote_messages")
+    path = lake.land_archive(messages, str(tmp_path / "ticks"), files_per_day=2)
+    adhoc = lake.query_files(spark, lake.EXCHANGE_ACTIVITY_SQL, {"ticks": ("json", path)})
+    decoded = ticker.ticks(messages).withColumn("day", F.to_date("broker_time"))
+    brute = decoded.groupBy("day", "exchange").agg(F.count(F.lit(1)).alias("messages"))
+    got = {(r.day, r.exchange): r.messages for r in adhoc.collect()}
+    assert got == {(r.day, r.exchange): r.messages for r in brute.collect()}
+
+
+def test_transform_to_table_stores_the_sql_result(spark, mid_dir):
+    out = migration.transform_to_table_job(spark, mid_dir)
+    migrated = read_table(spark, mid_dir, "migrated_orders")
+    assert out.agg(F.sum("lines")).first()[0] == migrated.count()
+    assert out.count() == migrated.select("order_id", "region", "customer_name").distinct().count()
