@@ -69,8 +69,8 @@ def read_stage_lines(spark: SparkSession, stage: Stage) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(stage.location).select("path", "modificationTime"))
-    text = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(stage.location) \
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    text = (spark.read.option("recursiveFileLookup", "true").text(stage.location, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     lines = text.select("path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("i", "line"))
     return (lines.join(files, "path")
             .select(F.col("path").alias("file_path"),
