@@ -212,38 +212,47 @@ def stage_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage line the load skips, with the reason of its first failing check."""
     return rejected_lines(classify_lines(_lines(spark, data_dir)))
 
 
 def file_load_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage file: data lines, loaded and rejected."""
     return file_load_report(_lines(spark, data_dir))
 
 
 def key_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ad_id values loaded more than once, with their rows and files."""
     return marketing_key_violations(stage_load(_lines(spark, data_dir)))
 
 
 def campaign_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals, click-through rate, cost per click and conversion rate per campaign."""
     return campaign_kpis(stage_load(_lines(spark, data_dir)))
 
 
 def audience_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketing metrics per audience segment (age band, gender) of the loaded stage rows."""
     return audience_kpis(stage_load(_lines(spark, data_dir)))
 
 
 def campaign_daily_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketing metrics per arrival day and campaign, for trend charts."""
     return campaign_daily_trend(_lines(spark, data_dir))
 
 
 def stage_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage's files with line count, text size, arrival time and compression."""
     return stage_list(_lines(spark, data_dir))
 
 
 def preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any ten loaded marketing rows, for a quick look."""
     return preview(stage_load(_lines(spark, data_dir)).select(*TABLE_COLUMNS), 10)
 
 
 def distinct_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rows and approximate distinct ads per campaign."""
     return distinct_ads_approx(stage_load(_lines(spark, data_dir)))
 
 
@@ -257,4 +266,5 @@ def auto_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day and outcome (loaded or a reject reason): files and lines."""
     return ingest_daily_monitor(_lines(spark, data_dir))

@@ -262,18 +262,22 @@ def archive_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tick messages that are not one UTF-8 JSON object, quarantined with a reason."""
     return reject_rows(distinct_messages(_messages(spark, data_dir)))
 
 
 def decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trades of every distinct valid tick message."""
     return ticks(_messages(spark, data_dir))
 
 
 def offset_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: distinct offsets, redeliveries, offset range and gaps."""
     return offset_audit(_messages(spark, data_dir))
 
 
 def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: trades, trades over a minute late, and the largest lag."""
     return late_arrivals(ticks(_messages(spark, data_dir)))
 
 
@@ -292,14 +296,17 @@ def minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile price per symbol."""
     return price_quantiles(ticks(_messages(spark, data_dir)))
 
 
 def archive_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, volume and late trades per broker day and symbol."""
     return archive_daily_counts(ticks(_messages(spark, data_dir)))
 
 
 def sample_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of exactly ten distinct messages."""
     return sample_messages(_messages(spark, data_dir))
 
 
