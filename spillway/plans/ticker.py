@@ -141,6 +141,7 @@ def minute_bars(decoded: DataFrame) -> DataFrame:
 
 
 def price_quantiles(decoded: DataFrame) -> DataFrame:
+    """Exact trade count and approximate median and 95th percentile price per symbol."""
     rows = decoded.filter(F.col("symbol").isNotNull() & F.col("price").isNotNull())
     return approx_quantiles(rows, ["symbol"], "price", [0.5, 0.95], ["price_p50", "price_p95"], count_name="trades")
 
