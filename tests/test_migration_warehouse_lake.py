@@ -148,3 +148,16 @@ def test_transform_to_table_stores_the_sql_result(spark, mid_dir):
     migrated = read_table(spark, mid_dir, "migrated_orders")
     assert out.agg(F.sum("lines")).first()[0] == migrated.count()
     assert out.count() == migrated.select("order_id", "region", "customer_name").distinct().count()
+
+
+def test_failed_atomic_load_changes_nothing(spark):
+    conn = derby_connection(spark, f"t_{uuid.uuid4().hex[:8]}")
+    good = spark.createDataFrame([(1, "a")], "id bigint, s string")
+    jdbc_append_atomic(good, conn, "T")
+    # A load whose rows do not fit the target: the publishing transaction fails and is rolled back.
+    bad = spark.createDataFrame([(2, "b"), (3, "c" * 40000)], "id bigint, s string")
+    with pytest.raises(Exception):
+        jdbc_append_atomic(bad, conn, "T")
+    assert spark_rows(warehouse_scan(spark, conn, "T")) == [(1, "a")]
+    leftover = warehouse_scan(spark, conn, query="SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'T_STAGE_%'")
+    assert leftover.count() == 0

@@ -78,3 +78,17 @@ def test_results_do_not_depend_on_partitioning(spark, mid_dir):
     assert a == b
     profiles_in = latest_per_key(lines.withColumn("k", F.col("line_no") % 7), ["k"], ["file_path", "line_no"])
     assert profiles_in.count() == 7
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(-2**40, 2**40), st.one_of(st.none(), st.text(max_size=20)),
+                          st.one_of(st.none(), st.decimals(min_value=-9999, max_value=9999, places=2,
+                                                           allow_nan=False, allow_infinity=False))),
+                min_size=1, max_size=20))
+def test_publish_decode_round_trip(spark, rows):
+    # Rows made up by the property test: any ints, texts (with quotes and unicode) and decimals survive.
+    from spillway.plans.ticker import publish_rows
+
+    df = spark.createDataFrame(rows, "id bigint, t string, d decimal(6,2)")
+    back = publish_rows(df, "x").select(F.from_json("value", df.schema).alias("r")).select("r.*")
+    assert spark_rows(back) == spark_rows(df)
