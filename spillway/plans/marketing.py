@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spillway.operators.analytics import approx_distinct, key_violations, ratio
 from spillway.operators.sample import preview
 from spillway.operators.validate import conform_types
-from spillway.session import read_table, run_dir
+from spillway.session import read_table, run_dir, work_dir
 from spillway.sinks.tables import Column, TableSpec, append_to_table, create_table
 from spillway.sources.stage import split_fields, stage_list
 
@@ -133,13 +133,17 @@ def distinct_ads_approx(loaded: DataFrame) -> DataFrame:
 def run_stage_load(lines: DataFrame, out_dir: str) -> DataFrame:
     """Load the stage into ``store_superstore.marketingdata`` and write rejects.
 
-    The lines are classified once and written under ``out_dir/classified``;
-    loaded rows are appended to the table (created with its namespace on first
-    use), rejected lines with reasons to ``out_dir/rejects``.  Returns the
-    loaded rows of this run with their file and line.
+    The lines are classified once and written under a new
+    ``out_dir/classified/run=...`` folder; loaded rows are appended to the
+    table (created with its namespace under ``out_dir/tables`` on first use),
+    rejected lines with reasons to ``out_dir/rejects``.  Later runs with the
+    same ``out_dir`` append to the same table and rejects.  Returns the loaded
+    rows of this run with their file and line.
     """
+    import uuid
+
     spark = lines.sparkSession
-    classified_path = f"{out_dir}/classified"
+    classified_path = f"{out_dir}/classified/run={uuid.uuid4().hex[:12]}"
     classify_lines(lines).drop("fields").write.parquet(classified_path)
     classified = spark.read.parquet(classified_path)
     create_table(spark, MARKETING_TABLE, f"{out_dir}/tables/marketingdata")
@@ -208,7 +212,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every stage file into the marketing table; rejects go to their own table."""
-    return run_stage_load(_lines(spark, data_dir), run_dir(spark, "marketing"))
+    return run_stage_load(_lines(spark, data_dir), f"{work_dir(spark)}/marketing")
 
 
 def load_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
