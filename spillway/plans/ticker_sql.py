@@ -85,3 +85,26 @@ SELECT CAST(broker_time AS DATE) AS day, symbol, count(*) AS messages, sum(volum
   count(*) FILTER (WHERE CAST(trade_time AS DATE) < CAST(broker_time AS DATE)) AS late_messages
 FROM ({DECODE_SQL}) GROUP BY 1, 2
 """
+
+# Columns of the order table in table order, with how each is written in JSON.
+_ORDER_COLUMNS = [
+    ("order_line_id", "number"), ("order_id", "text"), ("order_date", "date"), ("ship_date", "date"),
+    ("ship_mode", "text"), ("customer_name", "text"), ("segment", "text"), ("country", "text"), ("city", "text"),
+    ("state", "text"), ("postal_code", "text"), ("region", "text"), ("category", "text"), ("sub_category", "text"),
+    ("manufacturer", "text"), ("product_name", "text"), ("sales", "number"), ("quantity", "number"),
+    ("discount", "number"), ("profit", "number"), ("updated_at", "timestamp"),
+]
+_JSON_VALUE = {
+    "number": "CAST({c} AS VARCHAR)",
+    "text": "CAST(to_json({c}) AS VARCHAR)",
+    "date": "'\"' || strftime({c}, '%Y-%m-%d') || '\"'",
+    "timestamp": "'\"' || strftime({c}, '%Y-%m-%d %H:%M:%S.%f') || '\"'",
+}
+_ORDER_JSON = " || ',' || ".join(
+    f"'\"{c}\":' || COALESCE({_JSON_VALUE[kind].format(c=c)}, 'null')" for c, kind in _ORDER_COLUMNS)
+
+# Each order row as one keyless JSON message of the orders feed.
+PUBLISH_ORDERS_SQL = f"""
+SELECT order_line_id, 'orders-feed' AS topic, CAST(NULL AS BLOB) AS key, '{{' || {_ORDER_JSON} || '}}' AS value
+FROM legacy_orders
+"""

@@ -138,3 +138,8 @@ def test_publish_round_trip(spark, mid_dir):
 
 def test_topic_schema_names_kafka_columns():
     assert [c.split()[0] for c in TOPIC_SCHEMA.split(", ")] == ["key", "value", "topic", "partition", "offset", "timestamp"]
+
+
+def test_publish_matches_sql(spark, mid_dir, con):
+    msgs = ticker.publish_rows(read_table(spark, mid_dir, "legacy_orders"), "orders-feed", id_column="order_line_id")
+    assert_same(msgs, con, ticker_sql.PUBLISH_ORDERS_SQL)
