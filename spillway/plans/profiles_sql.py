@@ -140,3 +140,25 @@ FROM (SELECT job_role, job_location, count(*) AS profiles FROM ({_LATEST}) GROUP
 LEFT JOIN (SELECT job_role, location, count(*) AS postings FROM job_postings GROUP BY 1, 2) s
   ON d.job_role = s.job_role AND d.job_location = s.location
 """
+
+
+def _escape_html(x: str) -> str:
+    return (f"replace(replace(replace(replace(replace({x}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+            f"'\"', '&quot;'), '''', '&#x27;')")
+
+
+# The recommendation e-mail of each accepted request with at least one job.
+DIGEST_OUTBOX_SQL = f"""
+WITH d AS (
+  SELECT p.request_id, p.email AS recipient, p.name AS recipient_name,
+    list_transform(l.jobs, lambda j: COALESCE(j.link, 'No link available')) AS links
+  FROM ({NORMALIZED_SQL}) p JOIN ({_LOOKUP}) l ON p.job_role = l.job_role AND p.job_location = l.job_location
+)
+SELECT request_id, recipient, recipient_name, 'Your Job Recommendations' AS subject, links,
+  '<html><body><p>Hello ' || COALESCE({_escape_html('recipient_name')}, '') || ',</p>'
+  || '<p>Here are some job recommendations for you:</p><ul>'
+  || array_to_string(list_transform(links, lambda k: '<li><a href="' || {_escape_html('k')} || '">'
+                                                   || {_escape_html('k')} || '</a></li>'), '')
+  || '</ul><p>Best of luck!</p></body></html>' AS html
+FROM d
+"""
