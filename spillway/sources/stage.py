@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.functions.text import utf8_bytes
+from spillway.operators.enrich import bounded_broadcast
 
 # One field followed by its comma: a quoted field (quotes doubled inside), or unquoted
 # characters where a backslash escapes the next character.
@@ -72,7 +73,7 @@ def read_stage_lines(spark: SparkSession, stage: Stage) -> DataFrame:
     text = (spark.read.option("recursiveFileLookup", "true").text(stage.location, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     lines = text.select("path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("i", "line"))
-    return (lines.join(files, "path")
+    return (lines.join(bounded_broadcast(files), "path")
             .select(F.col("path").alias("file_path"),
                     F.col("modificationTime").cast("timestamp_ntz").alias("file_arrived_at"),
                     (F.col("i") + 1).cast("int").alias("line_no"), "line"))
