@@ -15,6 +15,7 @@ the API again.
 from __future__ import annotations
 
 import json
+import re
 import time
 import urllib.error
 import urllib.parse
@@ -30,6 +31,14 @@ REPLY_SCHEMA = "request_id bigint, status int, body string, error string"
 Transport = Callable[[dict[str, Any]], tuple[int | None, str | None]]
 
 
+_QUERY_STRING = re.compile(r"\?[^\s'\"]*")
+
+
+def _redact(message: str) -> str:
+    """Error text with URL query strings removed, as they may carry API keys."""
+    return _QUERY_STRING.sub("?<redacted>", message)
+
+
 def http_get_transport(base_url: str, static_params: dict[str, str] | None = None,
                        timeout: float = 30.0) -> Transport:
     """GET ``base_url`` with the request's ``params`` (a dict) merged with ``static_params``."""
@@ -63,7 +72,7 @@ def _fetch_all(transport: Transport, retries: int, backoff: float):
                         if status is None or status < 500:
                             break
                     except Exception as exc:
-                        status, body, error = None, None, f"{type(exc).__name__}: {exc}"[:500]
+                        status, body, error = None, None, _redact(f"{type(exc).__name__}: {exc}")[:500]
                     if attempt < retries:
                         time.sleep(backoff * (2 ** attempt))
                 out.append((rec["request_id"], status, body, error))

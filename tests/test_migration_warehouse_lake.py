@@ -161,3 +161,13 @@ def test_failed_atomic_load_changes_nothing(spark):
     assert spark_rows(warehouse_scan(spark, conn, "T")) == [(1, "a")]
     leftover = warehouse_scan(spark, conn, query="SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'T_STAGE_%'")
     assert leftover.count() == 0
+
+
+def test_rest_errors_do_not_leak_query_strings(spark):
+    # A made-up transport failing with a message that repeats a request URL holding a made-up key.
+    def transport(req):
+        raise OSError("cannot reach https://api.example.com/forecast?q=x&appid=SECRETKEY")
+
+    reqs = spark.createDataFrame([(1, '{"q": "x"}')], "request_id bigint, params string")
+    row = rest_scan(reqs, transport, partitions=1, retries=0, backoff=0.0).first()
+    assert "SECRETKEY" not in row.error and "api.example.com/forecast" in row.error

@@ -53,3 +53,10 @@ def test_typed_table_records_constraints(spark, tmp_path):
     assert props["primary_key"] == "ad_id" and props["not_null"] == "ad_id"
     fields = {f.name: f for f in spark.table(name).schema.fields}
     assert fields["Spent"].dataType.simpleString() == "decimal(10,2)"
+
+
+def test_connection_repr_hides_credentials():
+    from spillway.sinks.jdbc import Connection
+
+    # Credentials made up for the test.
+    assert "hunter2" not in repr(Connection("jdbc:derby:memory:x", {"user": "u", "password": "hunter2"}))
