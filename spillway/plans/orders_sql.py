@@ -190,3 +190,41 @@ SELECT day, COALESCE(files, 0) AS files, COALESCE(loaded_files, 0) AS loaded_fil
   COALESCE(bad_messages, 0) AS bad_messages
 FROM f FULL JOIN b USING (day)
 """
+
+
+def _field(f: str) -> str:
+    return f"NULLIF(v[COALESCE(list_position(h, '{f}'), 0)], '')"
+
+
+def _bad(f: str, parsed: str, issue: str) -> str:
+    return f"CASE WHEN {_field(f)} IS NOT NULL AND ({parsed}) IS NULL THEN '{issue}' END"
+
+
+# Loaded order lines with data-quality issues.
+LINE_ISSUES_SQL = f"""
+WITH l AS (
+  SELECT d.*, try(decode(o.raw)) IS NOT NULL AS utf8
+  FROM ({_LINES}) d JOIN order_file_lines o USING (bucket, object_key, line_no)
+  SEMI JOIN ({_NAMED}) n USING (bucket, object_key)
+), hdr AS (
+  SELECT bucket, object_key, string_split(text, chr(9)) AS h FROM l WHERE line_no = 1
+), x AS (
+  SELECT l.bucket, l.object_key, l.line_no, l.utf8, string_split(l.text, chr(9)) AS v, hdr.h
+  FROM l JOIN hdr USING (bucket, object_key)
+  WHERE l.line_no > 1 AND l.text <> '' AND {_HAS_ALL.replace("list_contains(h", "list_contains(hdr.h")}
+), i AS (
+  SELECT bucket, object_key, line_no, list_filter([
+    CASE WHEN len(v) < len(h) THEN 'short_row' END,
+    CASE WHEN len(v) > len(h) THEN 'long_row' END,
+    CASE WHEN NOT utf8 THEN 'invalid_utf8' END,
+    {_bad('OrderDate', _date(_field('OrderDate')), 'bad_order_date')},
+    {_bad('ShipDate', _date(_field('ShipDate')), 'bad_ship_date')},
+    {_bad('Sales', _num(_field('Sales'), 'DECIMAL(12,2)'), 'bad_sales')},
+    {_bad('Profit', _num(_field('Profit'), 'DECIMAL(12,2)'), 'bad_profit')},
+    {_bad('Discount', _num(_field('Discount'), 'DOUBLE'), 'bad_discount')},
+    {_bad('Quantity', _int(_field('Quantity')), 'bad_quantity')}
+  ], lambda s: s IS NOT NULL) AS issues
+  FROM x
+)
+SELECT bucket, object_key, line_no, issues FROM i WHERE len(issues) > 0
+"""
