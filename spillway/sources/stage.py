@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.functions.text import utf8_bytes
-from spillway.operators.enrich import bounded_broadcast
 
 # One field followed by its comma: a quoted field (quotes doubled inside), or unquoted
 # characters where a backslash escapes the next character.
@@ -64,19 +63,16 @@ def _unquote(f: Column) -> Column:
 def read_stage_lines(spark: SparkSession, stage: Stage) -> DataFrame:
     """Lines of every file in the stage: ``file_path, file_arrived_at, line_no, line``.
 
-    Each file is read whole (gzip by extension is decompressed) and split into
-    numbered lines, so one file is handled by one task: stage files should be
-    kept to a size a task holds comfortably, as bulk loaders advise.
+    Files are read with Spark's splittable line reader and numbered per file
+    (see :func:`spillway.sources.files.numbered_lines`); gzip files are
+    decompressed by extension.  The arrival time is the file's modification
+    time.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(stage.location).select("path", "modificationTime"))
-    text = (spark.read.option("recursiveFileLookup", "true").text(stage.location, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
-    lines = text.select("path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("i", "line"))
-    return (lines.join(bounded_broadcast(files), "path")
-            .select(F.col("path").alias("file_path"),
-                    F.col("modificationTime").cast("timestamp_ntz").alias("file_arrived_at"),
-                    (F.col("i") + 1).cast("int").alias("line_no"), "line"))
+    from spillway.sources.files import numbered_lines
+
+    lines = numbered_lines(spark, stage.location)
+    return lines.select("file_path", F.col("modified").cast("timestamp_ntz").alias("file_arrived_at"),
+                        "line_no", F.col("raw").cast("string").alias("line"))
 
 
 def stage_list(lines: DataFrame) -> DataFrame:

@@ -69,3 +69,23 @@ def test_parse_timestamp_tries_formats_in_order(spark):
     df = spark.createDataFrame([("2025-04-01 10:00:00",), ("01/04/2025 10:00",), ("soon",)], "t string")
     got = [r[0] for r in df.select(parse_timestamp("t", ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"])).collect()]
     assert got[0] == got[1] == datetime(2025, 4, 1, 10, 0) and got[2] is None
+
+
+def test_numbered_lines_across_many_blocks(spark, tmp_path):
+    from spillway.sources.files import numbered_lines
+
+    # A file made up for the test, split into many small blocks so that numbering crosses block boundaries.
+    (tmp_path / "big.txt").write_bytes(b"".join(b"row %04d\r\n" % i for i in range(1, 301)) + b"\n" + b"last")
+    (tmp_path / "small.txt").write_bytes(b"a\nb\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        rows = numbered_lines(spark, str(tmp_path)).collect()
+        blocks = spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert blocks > 10
+    big = {r.line_no: bytes(r.raw) for r in rows if r.file_path.endswith("big.txt")}
+    assert sorted(big) == list(range(1, 303))
+    assert all(big[i] == b"row %04d" % i for i in range(1, 301)) and big[301] == b"" and big[302] == b"last"
+    assert sorted((r.line_no, bytes(r.raw)) for r in rows if r.file_path.endswith("small.txt")) == [(1, b"a"), (2, b"b")]
