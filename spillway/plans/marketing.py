@@ -187,10 +187,12 @@ def ingest_batch_handler(out_dir: str):
 def auto_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Standing load: every new stage file is loaded once, whatever the restarts or replays.
 
-    ``stream`` delivers stage lines; each micro-batch must hold whole files
-    (true when each arriving source file carries whole stage files).  The
-    checkpoint records the source files already read; see
-    :func:`ingest_batch_handler` for what each batch writes.
+    ``stream`` delivers stage lines; each micro-batch must hold whole files.
+    :func:`spillway.sources.stage.stage_line_stream` watches a stage folder
+    and delivers each new file whole; a stream of line tables works when
+    each arriving table file carries whole stage files.  The checkpoint
+    records the source files already read; see :func:`ingest_batch_handler`
+    for what each batch writes.
     """
     from spillway.streaming.runner import run_to_end
 

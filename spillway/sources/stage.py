@@ -82,3 +82,22 @@ def stage_list(lines: DataFrame) -> DataFrame:
                  F.sum(utf8_bytes(F.col("line")) + 1).cast("bigint").alias("text_bytes"),
                  F.max("file_arrived_at").alias("last_modified"))
             .withColumn("compressed", F.col("file_path").endswith(".gz")))
+
+
+def stage_line_stream(spark: SparkSession, stage: Stage, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New stage files as a stream of their numbered lines (``file_path, file_arrived_at, line_no, line``).
+
+    Each new file is read whole within its micro-batch (gzip by extension is
+    decompressed), so a batch always holds complete files, which the standing
+    load relies on; the query's checkpoint records the files already read.
+    Stage files are expected to be of a size one task reads comfortably, as
+    bulk loaders advise.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.text(stage.location, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_arrived_at"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("i", "line"))
+    return files.select("file_path", "file_arrived_at", (F.col("i") + 1).cast("int").alias("line_no"), "line")
