@@ -85,3 +85,33 @@ def test_auto_ingest_watches_the_stage_folder(spark, tmp_path):
     assert spark_rows(marketing.ingested_rows(spark, out)) == spark_rows(expected)
     assert sorted(r.ad_id for r in marketing.ingested_rows(spark, out).collect()) == [1, 2, 3]
     assert spark.read.parquet(f"{out}/rejects").count() == 1
+
+
+def test_order_stream_reads_named_objects_from_storage(spark, tmp_path):
+    from datetime import datetime
+
+    # An object store, order files and notifications made up for the test.
+    fields = orders.ORDER_FIELDS
+    root = tmp_path / "store"
+    (root / "bkt" / "in").mkdir(parents=True)
+    row = "\t".join(f"v{i}" for i in range(19))
+    (root / "bkt" / "in" / "day 1.tsv").write_text("\t".join(fields) + "\n" + row + "\n" + row + "\n")
+    (root / "bkt" / "in" / "day2.tsv").write_text("\t".join(fields[:-1]) + "\n" + row + "\n")
+
+    def note(mid, key):
+        body = '{"Records":[{"s3":{"bucket":{"name":"bkt"},"object":{"key":"%s"}}}]}' % key
+        return (mid, datetime(2025, 4, 1), body)
+
+    queue = tmp_path / "queue"
+    schema = "message_id string, sent_at timestamp_ntz, body string"
+    spark.createDataFrame([note("m1", "in/day+1.tsv")], schema).coalesce(1).write.parquet(str(queue / "a"))
+    conn = derby_connection(spark, f"s_{uuid.uuid4().hex[:8]}")
+    args = dict(conn=conn, outcomes_path=str(tmp_path / "outcomes"), checkpoint=str(tmp_path / "cp"), root=str(root))
+    orders.notified_ingest_stream(file_stream(spark, str(queue), schema, 1), None, **args)
+    spark.createDataFrame([note("m2", "in/day2.tsv"), note("m3", "in/day+1.tsv")], schema) \
+        .coalesce(1).write.parquet(str(queue / "b"))
+    orders.notified_ingest_stream(file_stream(spark, str(queue), schema, 1), None, **args)
+    got = warehouse_scan(spark, conn, "ORDERS").collect()
+    assert sorted((r.object_key, r.line_no) for r in got) == [("in/day 1.tsv", 2), ("in/day 1.tsv", 3)]
+    outcomes = {(r.object_key, r.status_code, r.reason) for r in spark.read.parquet(str(tmp_path / "outcomes")).collect()}
+    assert ("in/day2.tsv", 500, "missing_column") in outcomes
