@@ -89,3 +89,14 @@ def test_numbered_lines_across_many_blocks(spark, tmp_path):
     assert sorted(big) == list(range(1, 303))
     assert all(big[i] == b"row %04d" % i for i in range(1, 301)) and big[301] == b"" and big[302] == b"last"
     assert sorted((r.line_no, bytes(r.raw)) for r in rows if r.file_path.endswith("small.txt")) == [(1, b"a"), (2, b"b")]
+
+
+def test_cluster_settings_size_shuffles_to_the_input():
+    from spillway.session import cluster_settings
+
+    big = cluster_settings(100 * 1024 ** 4, executor_cores=8, executors=1000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    small = cluster_settings(10 * 1024 ** 2, executor_cores=4, executors=2)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16  # never fewer than two waves of tasks
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert "RocksDB" in big["spark.sql.streaming.stateStore.providerClass"]
