@@ -22,10 +22,10 @@ from spillway.session import read_table
 
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 16
+FILTERS = 8
 SAMPLES_PER_LANGUAGE = 1500
 UNKNOWN = "und"
-LEAST_SCORE = 0.5
+LEAST_SCORE = 0.35
 
 _SPACE = 0x20
 
@@ -96,16 +96,18 @@ class ByteNetwork:
 
     def window_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Language probabilities of rows of ``WINDOW_BYTES`` bytes each."""
-        pairs = windows[:, :-1].astype(np.uint16) | (windows[:, 1:].astype(np.uint16) << 8)
+        pairs = windows[:, :-1].astype(np.intp) | (windows[:, 1:].astype(np.intp) << 8)
         pooled = []
         for w in WIDTHS:
             n = WINDOW_BYTES - w + 1
-            response = self._pair(w, 0)[pairs[:, :n]]
+            response = self._pair(w, 0).take(pairs[:, :n], 0, mode="clip")
             for j in range(2, w - 1, 2):
-                response += self._pair(w, j)[pairs[:, j:j + n]]
+                response += self._pair(w, j).take(pairs[:, j:j + n], 0, mode="clip")
             if w % 2:
-                response += self.tables[w][w - 1][windows[:, w - 1:]]
-            pooled.append(response.max(1))
+                response += self.tables[w][w - 1].take(windows[:, w - 1:], 0, mode="clip")
+            while (n := response.shape[1]) > 1:  # halves, compared as a whole, are much faster than max(1)
+                response = np.maximum(response[:, :n - n // 2], response[:, n // 2:])
+            pooled.append(response[:, 0])
         scores = np.maximum(np.concatenate(pooled, 1), 0) @ self.weights + self.bias
         scores = np.exp(scores - scores.max(1, keepdims=True))
         return scores / scores.sum(1, keepdims=True)
@@ -127,7 +129,7 @@ class ByteNetwork:
             windows = windows.reshape(-1, WINDOW_BYTES)
             held = np.full(len(windows), WINDOW_BYTES, np.int64)
             held[firsts[1:] - 1] = np.maximum(1, sizes - (counts - 1) * WINDOW_BYTES)
-            chances = np.concatenate([self.window_probabilities(windows[i:i + 256]) for i in range(0, len(windows), 256)])
+            chances = np.concatenate([self.window_probabilities(windows[i:i + 32]) for i in range(0, len(windows), 32)])
             found.append(np.add.reduceat(chances * held[:, None], firsts[:-1]) / np.add.reduceat(held, firsts[:-1])[:, None])
         return np.concatenate(found)
 
