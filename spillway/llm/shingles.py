@@ -29,7 +29,11 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
-_BYTE[_WHITE] = 0
+
+#: White space and ASCII punctuation, for callers whose words are letters and digits only.
+PUNCTUATION = _WHITE.copy()
+PUNCTUATION[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
+
 _BASE = 0x5851F42D4C957F2D
 _POSITION = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _powers: dict[str, np.ndarray] = {}
@@ -64,11 +68,11 @@ def text_offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + len(texts) + 1]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, breaks: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, the first word of each row (and one past the last), and each
     word's first and last byte counted from the start of the first text.
 
-    A null text has no words.
+    ``breaks`` marks the bytes that separate words.  A null text has no words.
     """
     offsets = text_offsets(texts).astype(np.int64)
     if texts.buffers()[2] is None or offsets[-1] == offsets[0]:
@@ -76,7 +80,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         return none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    word = ~_WHITE[data]
+    word = ~breaks[data]
     first = word.copy()
     first[1:] &= ~word[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
@@ -89,7 +93,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), starts, starts
     up, down = _power_tables(len(data))
-    values = _BYTE[data]
+    values = np.where(breaks, np.uint64(0), _BYTE)[data]
     values *= up[:len(data)]
     hashes = mix(np.add.reduceat(values, starts) * down[starts])
     return hashes, np.searchsorted(starts, offsets), starts, np.flatnonzero(last)
