@@ -17,8 +17,8 @@ verified on the complete sets, after a bound from small histograms has removed
 most wrong ones.
 
 Documents with equal sets are one node.  Around a frequent key, all documents
-are first compared with one of them; only documents that are still in
-different components are then compared with each other.
+are first compared with one of them.  What is still in different components
+after that is compared in blocks.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ PAIRED_SIZE = 192  # sets of at most this size use pairs of frequent shingles
 CELL_BITS = 25  # the table of counts has this many bits of cells, one byte each
 COUNTED_AT_ONCE = 4_000_000
 HISTOGRAM = 256
+BLOCK = 1000  # documents compared with as many others at once
 
 
 def _least_overlap(sizes):
@@ -194,6 +195,59 @@ def _verified(pairs: DataFrame, index: DataFrame) -> DataFrame:
     return ends(near.mapInArrow(bounded, "a long, b long"), "text").mapInArrow(compared, "a long, b long")
 
 
+def _links_across(members: DataFrame, index: DataFrame) -> DataFrame:
+    """Links between different components of a cluster, for ``members(doc_id, cluster, component)``.
+
+    Documents outside a cluster's largest component are compared with all others
+    of the cluster, in blocks of ``BLOCK`` by ``BLOCK`` documents.  Histograms rule out most
+    pairs, and pairs that a block has already connected are skipped, so a block
+    returns fewer links than it has documents.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        ids, component, texts = rows["doc_id"].to_pylist(), rows["component"].to_pylist(), rows["text"]
+        sizes = np.array(rows["size"].to_pylist())
+        cells = np.frombuffer(b"".join(rows["histogram"].to_pylist()), np.uint8).reshape(-1, HISTOGRAM).astype(np.int16)
+        asking = np.array(rows["asking"].to_pylist(), bool)
+        others, sets, joined, links = np.flatnonzero(~asking), {}, {}, []
+
+        def root(c: int) -> int:
+            while c in joined:
+                c = joined[c]
+            return c
+
+        def hashes(k: int) -> np.ndarray:
+            if k not in sets:
+                sets[k] = next(shingle_sets(pa.array([texts[k].as_py()], pa.string())))
+            return sets[k]
+
+        for k in np.flatnonzero(asking).tolist():
+            total = sizes[others] + sizes[k]
+            shared = (total - np.abs(cells[others] - cells[k]).sum(1)) // 2
+            for j in others[SIMILARITY[1] * shared >= SIMILARITY[0] * (total - shared)].tolist():
+                a, b = root(component[k]), root(component[j])
+                if a != b:
+                    both = len(hashes(k)) + len(hashes(j))
+                    overlap = both - len(np.union1d(hashes(k), hashes(j)))
+                    if SIMILARITY[1] * overlap >= SIMILARITY[0] * (both - overlap):
+                        joined[a] = b
+                        links.append((ids[k], ids[j]))
+        yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    parts = members.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    largest = (parts.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"))
+               .filter("n > top.n").select("cluster", F.col("top.component").alias("main"), "n", (F.col("n") - F.col("top.n")).alias("m")))
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    rows = members.join(largest, "cluster").join(index.select("doc_id", "size", "histogram", "text"), "doc_id")
+    columns = ["cluster", "asking", "doc_id", "component", "size", "histogram", "text"]
+    asked = rows.withColumn("asking", F.lit(False)).select(*columns, own("n").alias("i"), every("m").alias("j"))
+    asking = (rows.filter("component != main").withColumn("asking", F.lit(True))
+              .select(*columns, own("m").alias("j"), every("n").alias("i")).select(*columns, "i", "j"))
+    return asked.union(asking).groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def link_documents(docs: DataFrame, folder: str) -> DataFrame:
     """Components of near duplicates among ``docs(doc_id, text)``.
 
@@ -224,21 +278,18 @@ def link_documents(docs: DataFrame, folder: str) -> DataFrame:
     pairs = members.select(F.explode(F.flatten(F.transform("ids", later))).alias("p")).select("p.*").distinct()
     links = stored(_verified(pairs, index), "rare_links")
 
-    # around a frequent key, compare with one document first, then across components only
-    keys = index.select("doc_id", "size", F.explode("frequent").alias("key"))
-    centres = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).filter("a < z")
-    spokes = keys.join(centres, "key").filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
+    # around a frequent key, compare with one document first, the one with most frequent shingles
+    keys = index.select("doc_id", F.size("frequent").alias("n"), F.explode("frequent").alias("key"))
+    centres = (keys.groupBy("key").agg(F.max(F.struct("n", "doc_id"))["doc_id"].alias("a"), F.min("doc_id").alias("x"),
+                                       F.max("doc_id").alias("y")).filter("x < y").select("key", "a"))
+    spokes = stored(keys.join(centres, "key").filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "spokes")
     links = links.union(stored(_verified(spokes, index), "centre_links"))
     known = connected_components(links, f"{folder}/components")
-    labelled = keys.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id"))
-    mixed = labelled.groupBy("key").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).filter("x < y")
-    open_keys = stored(labelled.join(mixed.select("key"), "key", "left_semi"), "open_keys")
-    left, right = open_keys.alias("l"), open_keys.alias("r")
-    rest = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.component_id") < F.col("r.component_id"))
-                      & (F.least("l.size", "r.size") * SIMILARITY[1] >= F.greatest("l.size", "r.size") * SIMILARITY[0]))
-            .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
-    late = stored(_verified(rest, index), "late_links")
+    clusters = connected_components(spokes, f"{folder}/clusters").select(
+        F.col("node").alias("doc_id"), F.col("component_id").alias("cluster"))
+    members = stored(clusters.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "cluster", F.coalesce("component_id", "doc_id").alias("component")), "cluster_members")
+    late = stored(_links_across(members, index), "late_links")
     if not late.isEmpty():
         known = connected_components(known.select(F.col("node").alias("a"), F.col("component_id").alias("b")).union(late),
                                      f"{folder}/all_components")

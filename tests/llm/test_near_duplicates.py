@@ -58,6 +58,7 @@ def corpus(seed):
 def test_components_match_a_comparison_of_all_pairs(spark, monkeypatch, seed, frequent, paired):
     monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
     monkeypatch.setattr(near_duplicates, "PAIRED_SIZE", paired)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10 * seed)
     rows = corpus(seed)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")
     found = near_duplicates.link_documents(docs, run_dir(spark, "test")).collect()
