@@ -31,14 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.llm.components import connected_components
+from spillway.llm.counting import CELL_BITS, count_table
 from spillway.llm.shingles import mix, shingle_sets
 from spillway.session import read_table, run_dir
 
 SIMILARITY = (3, 4)  # 0.75
 FREQUENT = 32  # a shingle of more documents is frequent
 PAIRED_SIZE = 192  # sets of at most this size use pairs of frequent shingles
-CELL_BITS = 25  # the table of counts has this many bits of cells, one byte each
-COUNTED_AT_ONCE = 4_000_000
 HISTOGRAM = 256
 BLOCK = 1000  # documents compared with as many others at once
 
@@ -61,64 +60,6 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, n_shingles long, print_a long, print_b long")
 
 
-def _count_table(docs: DataFrame, shingles: int) -> np.ndarray:
-    """In how many documents shingles occur, by the first ``CELL_BITS`` bits of their hash.
-
-    A cell holds the count of its most frequent shingle, 0 for shingles that
-    occur once, and at most 255.  The table has a fixed size whatever the
-    input; where shingles share a cell, only the order of shingles changes,
-    never the result.  Hashes are shuffled as packed arrays, by hash range,
-    counted within each task first.
-    """
-    bits = max(6, min(CELL_BITS, (shingles // COUNTED_AT_ONCE).bit_length() + 2))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(sets: list[np.ndarray]) -> pa.RecordBatch:
-            hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
-            edges = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
-            short = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
-            counts = np.minimum(counts, 255).astype(np.uint8)
-            some = np.flatnonzero(np.diff(edges)).tolist()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int32()), pa.array([short[edges[k]:edges[k + 1]].tobytes() for k in some], pa.binary()),
-                 pa.array([counts[edges[k]:edges[k + 1]].tobytes() for k in some], pa.binary())],
-                names=["range", "hashes", "counts"])
-
-        sets, held = [], 0
-        for batch in batches:
-            for one in shingle_sets(batch.column(0)):
-                sets.append(one)
-                held += len(one)
-                if held >= COUNTED_AT_ONCE:
-                    yield flush(sets)
-                    sets, held = [], 0
-        if held:
-            yield flush(sets)
-
-    cells = 1 << (CELL_BITS - bits)
-
-    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(np.frombuffer(h, np.uint32), np.frombuffer(c, np.uint8)) for b in batches
-                 for h, c in zip(b.column("hashes").to_pylist(), b.column("counts").to_pylist())]
-        hashes = np.concatenate([h for h, _ in parts])
-        order = np.argsort(hashes, kind="stable")
-        hashes, counts = hashes[order], np.concatenate([c for _, c in parts])[order].astype(np.int64)
-        first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-        totals = np.minimum(np.add.reduceat(counts, first), 255)
-        table = np.zeros(cells, np.uint8)
-        repeated = totals > 1
-        np.maximum.at(table, (hashes[first][repeated] >> np.uint32(32 - CELL_BITS + bits)).astype(np.int64),
-                      totals[repeated].astype(np.uint8))
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([table.tobytes()], pa.binary())],
-                                         names=["range", "table"])
-
-    packed = docs.select("text").mapInArrow(pack, "range int, hashes binary, counts binary")
-    table = np.zeros((1 << bits, cells), np.uint8)
-    for r in packed.groupBy("range").applyInArrow(count, "range int, table binary").collect():
-        table[r.range] = np.frombuffer(r.table, np.uint8)
-    return table.ravel()
-
-
 def index_keys(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rare and frequent keys of a shingle set, given in how many documents each shingle occurs (0 for one)."""
     n = len(hashes)
@@ -267,7 +208,7 @@ def link_documents(docs: DataFrame, folder: str) -> DataFrame:
     prints = stored(_fingerprints(docs), "fingerprints")
     same = ["n_shingles", "print_a", "print_b"]
     first = prints.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    table = _count_table(docs, prints.agg(F.sum("n_shingles")).first()[0] or 0)
+    table = count_table(docs, shingle_sets, prints.agg(F.sum("n_shingles")).first()[0] or 0)
     index = stored(_index(docs, table), "index").join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     index = stored(index, "nodes")
 

@@ -39,7 +39,7 @@ _POSITION = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _powers: dict[str, np.ndarray] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     if len(_powers.get("up", ())) < n:
         size = max(n, CHUNK_BYTES + 1)
@@ -92,7 +92,7 @@ def word_hashes(texts: pa.Array, breaks: np.ndarray = _WHITE) -> tuple[np.ndarra
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), starts, starts
-    up, down = _power_tables(len(data))
+    up, down = power_tables(len(data))
     values = np.where(breaks, np.uint64(0), _BYTE)[data]
     values *= up[:len(data)]
     hashes = mix(np.add.reduceat(values, starts) * down[starts])
