@@ -60,7 +60,8 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, n_shingles long, print_a long, print_b long")
 
 
-def index_keys(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def index_keys(hashes: np.ndarray, counts: np.ndarray, common: int = FREQUENT,
+               paired: int = PAIRED_SIZE) -> tuple[np.ndarray, np.ndarray]:
     """Rare and frequent keys of a shingle set, given in how many documents each shingle occurs (0 for one)."""
     n = len(hashes)
     length = n - int(_least_overlap(n)) + 2
@@ -68,19 +69,19 @@ def index_keys(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
         return hashes[:0], hashes[:0]
     prefix = np.lexsort((hashes, counts))[:length]
     prefix = prefix[counts[prefix] > 0]
-    rare, frequent = hashes[prefix[counts[prefix] <= FREQUENT]], hashes[prefix[counts[prefix] > FREQUENT]]
+    rare, frequent = hashes[prefix[counts[prefix] <= common]], hashes[prefix[counts[prefix] > common]]
     keys = []
-    if n <= PAIRED_SIZE:
+    if n <= paired:
         a, b = np.triu_indices(len(frequent), 1)
         keys.append(mix(frequent[a] + np.uint64(3) * mix(frequent[b])))
         if len(prefix) < 2 or n < 2:  # nothing to pair with
             keys.append(frequent)
-    if n >= _least_overlap(PAIRED_SIZE):
+    if n >= _least_overlap(paired):
         keys.append(frequent)
     return rare, np.concatenate(keys)
 
 
-def _index(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def _index(docs: DataFrame, table: np.ndarray, common: int, paired: int) -> DataFrame:
     """``doc_id, size, rare, frequent, histogram, text`` of the documents that have keys."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
     schema = "doc_id long, size long, rare array<long>, frequent array<long>, histogram binary, text string"
@@ -91,7 +92,7 @@ def _index(docs: DataFrame, table: np.ndarray) -> DataFrame:
         for batch in batches:
             rows, kept = [], []
             for k, hashes in enumerate(shingle_sets(batch.column(1))):
-                rare, frequent = index_keys(hashes, counts[(hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)])
+                rare, frequent = index_keys(hashes, counts[(hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)], common, paired)
                 if len(rare) or len(frequent):
                     cells = np.bincount((hashes & np.uint64(HISTOGRAM - 1)).astype(np.int64), minlength=HISTOGRAM)
                     rows.append((len(hashes), rare, frequent, np.minimum(cells, 255).astype(np.uint8).tobytes()))
@@ -189,7 +190,7 @@ def _links_across(members: DataFrame, index: DataFrame) -> DataFrame:
     return asked.union(asking).groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def link_documents(docs: DataFrame, folder: str) -> DataFrame:
+def link_documents(docs: DataFrame, folder: str, common: int = FREQUENT, paired: int = PAIRED_SIZE) -> DataFrame:
     """Components of near duplicates among ``docs(doc_id, text)``.
 
     Returns ``doc_id, n_shingles, component_id`` for every row: the size of its
@@ -197,7 +198,8 @@ def link_documents(docs: DataFrame, folder: str) -> DataFrame:
     document of fewer than five words has its whole text as one shingle; without
     words it has none and is linked with nothing.  Ids must be unique and not null.
     Further columns are ignored.  Intermediate tables are written below
-    ``folder``, which all executors share.
+    ``folder``, which all executors share.  ``common`` and ``paired`` are the bounds
+    of frequent shingles and paired sets; they change the work, not the result.
     """
     spark = docs.sparkSession
 
@@ -209,7 +211,7 @@ def link_documents(docs: DataFrame, folder: str) -> DataFrame:
     same = ["n_shingles", "print_a", "print_b"]
     first = prints.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     table = count_table(docs, shingle_sets, prints.agg(F.sum("n_shingles")).first()[0] or 0)
-    index = stored(_index(docs, table), "index").join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    index = stored(_index(docs, table, common, paired), "index").join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     index = stored(index, "nodes")
 
     # rare keys have few documents each, so all their pairs are candidates

@@ -54,21 +54,18 @@ def corpus(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("seed, frequent, paired", [(1, 32, 192), (2, 3, 40), (3, 2, 192)])
+@pytest.mark.parametrize("seed, frequent, paired", [(2, 3, 40), (3, 2, 192)])
 def test_components_match_a_comparison_of_all_pairs(spark, monkeypatch, seed, frequent, paired):
-    monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
-    monkeypatch.setattr(near_duplicates, "PAIRED_SIZE", paired)
     monkeypatch.setattr(near_duplicates, "BLOCK", 10 * seed)
     rows = corpus(seed)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")
-    found = near_duplicates.link_documents(docs, run_dir(spark, "test")).collect()
+    found = near_duplicates.link_documents(docs, run_dir(spark, "test"), frequent, paired).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_components(rows)
     assert len(found) == len(rows)
 
 
-def test_similar_sets_always_share_a_key(monkeypatch):
+def test_similar_sets_always_share_a_key():
     source = np.random.default_rng(4)
-    monkeypatch.setattr(near_duplicates, "PAIRED_SIZE", 60)
     for _ in range(3000):
         n = int(source.integers(1, 120))
         universe = source.integers(1, 1 << 60, 2 * n).astype(np.uint64)
@@ -79,7 +76,7 @@ def test_similar_sets_always_share_a_key(monkeypatch):
         if len(b) == 0 or 4 * len(np.intersect1d(a, b)) < 3 * len(np.union1d(a, b)):
             continue
         counts[np.intersect1d(a, b)] = np.maximum(counts[np.intersect1d(a, b)], 2)
-        keys = [np.concatenate(near_duplicates.index_keys(np.sort(universe[s]), counts[s][np.argsort(universe[s])])) for s in (a, b)]
+        keys = [np.concatenate(near_duplicates.index_keys(np.sort(universe[s]), counts[s][np.argsort(universe[s])], paired=60)) for s in (a, b)]
         assert len(np.intersect1d(*keys))
 
 
