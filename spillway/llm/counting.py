@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from spillway.llm.shingles import pieces
+
 CELL_BITS = 25  # 32 MB, one byte for each cell
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_000_000
 
 
 def count_table(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.ndarray]], expected: int) -> np.ndarray:
@@ -22,7 +24,7 @@ def count_table(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.nda
     cell, but never less.  Hashes are shuffled as packed arrays, by hash range,
     and counted within each task first.
     """
-    bits = max(6, min(16, (expected // COUNTED_AT_ONCE).bit_length() + 2))
+    bits = max(6, min(16, (expected // COUNTED_AT_ONCE).bit_length()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -37,7 +39,7 @@ def count_table(docs: DataFrame, hashes_of: Callable[[pa.Array], Iterator[np.nda
                 names=["range", "hashes", "counts"])
 
         sets, held = [], 0
-        for batch in batches:
+        for batch in pieces(batches):
             for one in hashes_of(batch.column(0)):
                 sets.append(one)
                 held += len(one)

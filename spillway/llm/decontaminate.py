@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm.shingles import PUNCTUATION, chunks, run_hashes, text_offsets, word_hashes
+from spillway.llm.shingles import PUNCTUATION, chunks, pieces, run_hashes, text_offsets, word_hashes
 from spillway.session import read_table
 
 SEED_WORDS = 4
@@ -106,7 +106,7 @@ def _word_shares(docs: DataFrame, wanted: np.ndarray) -> dict[int, float]:
     """Share of all words in ``docs`` that each of the ``wanted`` words has."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, n = np.zeros(len(wanted) + 1, np.int64), 0
-        for batch in batches:
+        for batch in pieces(batches):
             for low, high in chunks(batch.column(0)):
                 words = word_hashes(batch.column(0).slice(low, high - low), PUNCTUATION)[0]
                 at = np.minimum(np.searchsorted(wanted, words), len(wanted) - 1)
@@ -151,7 +151,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
     """
     def search(block: Items):
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in pieces(batches):
                 ids, texts, rows = batch.column(0), batch.column(1), []
                 for low, high in chunks(texts):
                     part = texts.slice(low, high - low)
@@ -179,7 +179,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
 
     def clean(block: Items):
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in pieces(batches):
                 texts, keep = batch.column(place), []
                 for low, high in chunks(texts):
                     words, bounds, _, _ = word_hashes(texts.slice(low, high - low), PUNCTUATION)

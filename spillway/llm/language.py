@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm.shingles import chunks, text_offsets
+from spillway.llm.shingles import chunks, pieces, text_offsets
 from spillway.session import read_table
 
 WINDOW_BYTES = 256
@@ -176,7 +176,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     others = [c for c in kept.columns if c != "text"]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             names, scores = _predict(network, batch.column(0))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores)],
                                              names=[*others, "lang_pred", "score"])
@@ -190,7 +190,7 @@ def keep_identified(docs: DataFrame, network: ByteNetwork | None, least_score: f
     place = docs.columns.index("text")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             names, scores = _predict(network, batch.column(place))
             yield batch.filter(pa.array([n != UNKNOWN and s >= least_score for n, s in zip(names, scores.tolist())],
                                         pa.bool_()))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spillway.llm.shingles import pieces
 from spillway.session import read_table
 
 SAMPLE_PAGES = 5_000
@@ -129,7 +130,7 @@ def train_model(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> PageModel
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags, words = Counter(), Counter()
-        for batch in batches:
+        for batch in pieces(batches):
             for page in batch.column(0).to_pylist():
                 if not re.search(r"<(article|main)\b", page, re.I):
                     continue
@@ -168,7 +169,7 @@ def extract_main_texts(pages: DataFrame, model: PageModel) -> DataFrame:
     empty text.  Equal pages give equal texts.  Further columns are ignored.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = [extract(page or "", model) for page in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from spillway.llm.components import connected_components
 from spillway.llm.counting import CELL_BITS, count_table
-from spillway.llm.shingles import mix, shingle_sets
+from spillway.llm.shingles import mix, pieces, shingle_sets
 from spillway.session import read_table, run_dir
 
 SIMILARITY = (3, 4)  # 0.75
@@ -50,7 +50,7 @@ def _least_overlap(sizes):
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, the size of its shingle set and a 128-bit fingerprint of the set."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = [(len(s), int(mix(s).sum().view(np.int64)), int(mix(s ^ np.uint64(0x5BD1E995)).sum().view(np.int64)))
                      if len(s) else (0, 0, 0) for s in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
@@ -89,7 +89,7 @@ def _index(docs: DataFrame, table: np.ndarray, common: int, paired: int) -> Data
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         lists = lambda parts: pa.array([p.view(np.int64) for p in parts], pa.list_(pa.int64()))
-        for batch in batches:
+        for batch in pieces(batches):
             rows, kept = [], []
             for k, hashes in enumerate(shingle_sets(batch.column(1))):
                 rare, frequent = index_keys(hashes, counts[(hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)], common, paired)
@@ -111,7 +111,7 @@ def _verified(pairs: DataFrame, index: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs(a, b)`` whose documents are similar."""
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sets differ by at least as much as their histograms, which bounds how much they can share."""
-        for batch in batches:
+        for batch in pieces(batches):
             left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, HISTOGRAM)
                            .astype(np.int16) for k in ("histogram_a", "histogram_b"))
             sizes = np.array(batch.column("size_a").to_pylist()) + np.array(batch.column("size_b").to_pylist())
@@ -120,7 +120,7 @@ def _verified(pairs: DataFrame, index: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             similar = []
             for left, right in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))):
                 shared = len(left) + len(right) - len(np.union1d(left, right))

@@ -26,12 +26,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from spillway.llm.shingles import pieces
 from spillway.session import read_table
 
 WINDOW_TOKENS = 2048
 END_OF_DOCUMENT = 1
 OPEN_WINDOWS = 512
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -206,7 +207,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, window_tokens: int = W
             rows.clear()
             return pa.RecordBatch.from_arrays(columns, names=names)
 
-        for batch in batches:
+        for batch in pieces(batches):
             for document, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 place(packer.add(document, tokenizer.encode(text.as_py() or "") + end))
             if rows:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.llm.counting import CELL_BITS, count_table
-from spillway.llm.shingles import chunks, mix, power_tables, text_offsets, word_hashes
+from spillway.llm.shingles import chunks, mix, pieces, power_tables, text_offsets, word_hashes
 from spillway.session import read_table, run_dir
 
 RUN_PARTS = 3
@@ -76,7 +76,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in pieces(batches):
             found = []
             for doc_id, (run, first, after) in zip(batch.column(0).to_pylist(), runs(batch.column(1))):
                 some = table[(run >> np.uint64(64 - CELL_BITS)).astype(np.int64)] > 0
@@ -104,7 +104,7 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     place = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts, removed = [], []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 ranges = []

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spillway.llm.shingles import pieces
 from spillway.session import read_table
 
 SAMPLE_DOCUMENTS = 20_000
@@ -51,7 +52,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     eight characters or more elsewhere are not.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             strings, labels = [], []
             for text in batch.column(0).to_pylist():
                 end = 0
@@ -77,7 +78,7 @@ def train_models(samples: DataFrame) -> np.ndarray | None:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 128 * 128), np.int64)
-        for batch in batches:
+        for batch in pieces(batches):
             secret = np.array(batch.column(1).to_pylist(), bool)
             for kind in (0, 1):
                 strings = [s for s, is_secret in zip(batch.column(0).to_pylist(), secret) if is_secret == kind]
@@ -127,7 +128,7 @@ def scan_documents(docs: DataFrame, ratios: np.ndarray | None) -> DataFrame:
     kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_secrets(t or "", ratios)]
                      for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(kind))],
@@ -151,7 +152,7 @@ def mask_secrets(docs: DataFrame, ratios: np.ndarray | None) -> DataFrame:
         return "".join([*parts, text[end:]]) if parts else text
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = pa.array([masked(t) for t in batch.column(place).to_pylist()], pa.string())
             yield batch.set_column(place, "text", texts)
 
