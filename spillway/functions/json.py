@@ -43,9 +43,20 @@ def json_number(c: Column | str, path: str, default: float = 0.0) -> Column:
     )
 
 
+def is_json_value(text: Column) -> Column:
+    """True when ``text`` is exactly one valid JSON value, with nothing after it.
+
+    JSON parsers stop after the first value, so the text is parsed as the only
+    element of an array and as a field that another one follows.  Keys may repeat.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    closed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "struct<end:int>").getField("end") == 1
+    return F.coalesce(alone & closed, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON object (not an array or scalar)."""
-    return F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{")
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & is_json_value(text)
 
 
 def variant_is_object(v: Column) -> Column:

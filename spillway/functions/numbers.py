@@ -14,14 +14,24 @@ def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Decimal notation; casts alone would also take Java forms such as ``12d`` and ``0x1p3``.
+NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+
+
+def numeric_text(c: Column | str) -> Column:
+    """The text where it is a number in decimal notation, else NULL."""
+    col = as_column(c).cast("string")
+    return F.when(col.rlike(NUMBER), col)
+
+
 def to_double(c: Column | str) -> Column:
     """Text -> double; NULL when the text is not a number."""
-    return as_column(c).try_cast("double")
+    return numeric_text(c).try_cast("double")
 
 
 def to_int_trunc(c: Column | str) -> Column:
     """Text -> int, truncating toward zero ('0.35' -> 0, '10000.0' -> 10000, '-2.7' -> -2)."""
-    return as_column(c).try_cast("double").try_cast("int")
+    return numeric_text(c).try_cast("double").try_cast("int")
 
 
 def to_long_trunc(c: Column | str) -> Column:

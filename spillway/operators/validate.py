@@ -11,6 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spillway.functions.numbers import to_double
 from spillway.sinks.tables import TableSpec
 
 COLUMN_COUNT = "column_count"
@@ -48,7 +49,7 @@ def _field_check(f: Column, spark_type: str, max_length: int | None) -> tuple[Co
     if bounds:
         precision, scale = bounds
         wide = f.try_cast("decimal(38,18)")
-        as_double = f.try_cast("double")
+        as_double = to_double(f)
         finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
         rounded = F.round(wide, scale)
         limit = F.lit("9" * (precision - scale) + "." + "9" * scale).cast(f"decimal({precision},{scale})")

@@ -156,7 +156,7 @@ def run_stage_load(lines: DataFrame, out_dir: str) -> DataFrame:
 def ingest_batch_handler(out_dir: str):
     """The micro-batch handler of :func:`auto_ingest` writing under ``out_dir``.
 
-    Per batch, files already in the ledger of *earlier* batches are skipped,
+    Per batch, lines already in the ledger of *earlier* batches are skipped,
     the rest are classified, and loaded rows, rejects and ledger entries are
     written as partition ``batch_id=N`` of ``out_dir/loaded``,
     ``out_dir/rejects`` and ``out_dir/ledger``.  A replayed batch recomputes
@@ -171,13 +171,13 @@ def ingest_batch_handler(out_dir: str):
         spark = batch.sparkSession
         lines = batch
         if path_exists(spark, ledger):
-            seen = spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).select("file_path")
-            lines = lines.join(seen, "file_path", "left_anti")
+            seen = spark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).select("file_path", "line_no")
+            lines = lines.join(seen, ["file_path", "line_no"], "left_anti")
         classified = classify_lines(lines).drop("fields").persist()
         try:
             write_batch_partition(loaded_rows(classified), f"{out_dir}/loaded", batch_id)
             write_batch_partition(rejected_lines(classified), f"{out_dir}/rejects", batch_id)
-            write_batch_partition(lines.select("file_path", "file_arrived_at").distinct(), ledger, batch_id)
+            write_batch_partition(lines.select("file_path", "line_no").distinct(), ledger, batch_id)
         finally:
             classified.unpersist()
 
@@ -185,12 +185,10 @@ def ingest_batch_handler(out_dir: str):
 
 
 def auto_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Standing load: every new stage file is loaded once, whatever the restarts or replays.
+    """Standing load: every stage line is loaded once, whatever the restarts or replays.
 
-    ``stream`` delivers stage lines; each micro-batch must hold whole files.
-    :func:`spillway.sources.stage.stage_line_stream` watches a stage folder
-    and delivers each new file whole; a stream of line tables works when
-    each arriving table file carries whole stage files.  The checkpoint
+    ``stream`` delivers numbered stage lines; a file's lines may arrive in
+    several micro-batches.  The checkpoint
     records the source files already read; see :func:`ingest_batch_handler`
     for what each batch writes.
     """

@@ -59,6 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

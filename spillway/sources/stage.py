@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from spillway.functions.text import utf8_bytes
 
-# One field followed by its comma: a quoted field (quotes doubled inside), or unquoted
-# characters where a backslash escapes the next character.
-FIELD_PATTERN = r'\G("(?:[^"]|"")*+"|(?:\\.|[^,\\])*+),'
 
 
 @dataclass(frozen=True)
@@ -47,16 +44,29 @@ class Stage:
     file_format: FileFormat = FileFormat()
 
 
-def split_fields(line: Column) -> Column:
-    """array<string> of the line's fields under the stage dialect."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+def _literal(character: str) -> str:
+    """The character as a regular expression, also inside a character class."""
+    return f"\\x{{{ord(character):x}}}"
 
 
-def _unquote(f: Column) -> Column:
-    quoted = f.rlike(r'^"(?:[^"]|"")*"$')
-    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    unescaped = F.regexp_replace(f, F.lit(r"\\(.)"), F.lit("$1"))
+def split_fields(line: Column, file_format: FileFormat = FileFormat()) -> Column:
+    """array<string> of the line's fields under the format's delimiter, quote and escape.
+
+    One match takes a field and its delimiter: a quoted field, or characters of
+    which an escape makes the next one literal.  Repetitions never give back
+    what they took, so fields may have any length.
+    """
+    end, quote, escape = map(_literal, (file_format.delimiter, file_format.enclosed_by, file_format.escape_unenclosed))
+    quoted = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
+    field = f"\\G({quoted}|[^{end}{escape}]*+(?:{escape}.[^{end}{escape}]*+)*+){end}"
+    raw = F.regexp_extract_all(F.concat(line, F.lit(file_format.delimiter)), F.lit(field), 1)
+    return F.transform(raw, lambda f: _unquote(f, quoted, escape, file_format.enclosed_by))
+
+
+def _unquote(f: Column, quoted_form: str, escape: str, quote: str) -> Column:
+    quoted = f.rlike(f"^{quoted_form}$")
+    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit(quote * 2), F.lit(quote))
+    unescaped = F.regexp_replace(f, F.lit(f"{escape}(.)"), F.lit("$1"))
     return F.when(f == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(unescaped)
 
 

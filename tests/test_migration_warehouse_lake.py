@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from datetime import date
 from decimal import Decimal
@@ -150,8 +151,16 @@ def test_transform_to_table_stores_the_sql_result(spark, mid_dir):
     assert out.count() == migrated.select("order_id", "region", "customer_name").distinct().count()
 
 
-def test_failed_atomic_load_changes_nothing(spark):
+def test_text_of_any_length_loads_unchanged(spark):
     conn = derby_connection(spark, f"t_{uuid.uuid4().hex[:8]}")
+    rows = [(1, "a"), (2, "c" * 40000), (3, None)]
+    jdbc_append_atomic(spark.createDataFrame(rows, "id bigint, s string"), conn, "T")
+    assert spark_rows(warehouse_scan(spark, conn, "T")) == rows
+
+
+def test_failed_atomic_load_changes_nothing(spark):
+    # this target declares how long its text may be
+    conn = dataclasses.replace(derby_connection(spark, f"t_{uuid.uuid4().hex[:8]}"), text_type="VARCHAR(32672)")
     good = spark.createDataFrame([(1, "a")], "id bigint, s string")
     jdbc_append_atomic(good, conn, "T")
     # A load whose rows do not fit the target: the publishing transaction fails and is rolled back.
