@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from spillway.llm.shingles import pieces
 
-CELL_BITS = 25  # 32 MB, one byte for each cell
+CELL_BITS = 24  # 16 MB, one byte for each cell
 COUNTED_AT_ONCE = 1_000_000
 
 

@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +82,8 @@ def index_keys(hashes: np.ndarray, counts: np.ndarray, common: int = FREQUENT,
     return rare, np.concatenate(keys)
 
 
-def _index(docs: DataFrame, table: np.ndarray, common: int, paired: int) -> DataFrame:
+def _index(docs: DataFrame, shared: Broadcast, common: int, paired: int) -> DataFrame:
     """``doc_id, size, rare, frequent, histogram, text`` of the documents that have keys."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
     schema = "doc_id long, size long, rare array<long>, frequent array<long>, histogram binary, text string"
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,8 +210,10 @@ def link_documents(docs: DataFrame, folder: str, common: int = FREQUENT, paired:
     prints = stored(_fingerprints(docs), "fingerprints")
     same = ["n_shingles", "print_a", "print_b"]
     first = prints.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    table = count_table(docs, shingle_sets, prints.agg(F.sum("n_shingles")).first()[0] or 0)
-    index = stored(_index(docs, table, common, paired), "index").join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    counts = spark.sparkContext.broadcast(count_table(docs, shingle_sets, prints.agg(F.sum("n_shingles")).first()[0] or 0))
+    index = stored(_index(docs, counts, common, paired), "index")
+    counts.destroy()
+    index = index.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     index = stored(index, "nodes")
 
     # rare keys have few documents each, so all their pairs are candidates

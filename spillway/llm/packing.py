@@ -32,7 +32,7 @@ from spillway.session import read_table
 WINDOW_TOKENS = 2048
 END_OF_DOCUMENT = 1
 OPEN_WINDOWS = 512
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -213,6 +213,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, window_tokens: int = W
             if rows:
                 yield flush()
         place(packer.finish())
+        tokenizer.clear()  # the process goes on to other tasks
         if rows:
             yield flush()
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,14 +66,12 @@ def runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
             yield mix((sums[stop] - sums[head]) * down[head]), starts[head] - offset, bytes_after
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, shared: Broadcast) -> DataFrame:
     """All but the first occurrence of each repeated run: ``doc_id, first, after``, in bytes.
 
     The first occurrence is that of the smallest id, and in it the leftmost.
+    ``shared`` is the count table of all runs; those that occur once go no further.
     """
-    hashes = lambda texts: (h for h, _, _ in runs(texts))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = docs.sparkSession.sparkContext.broadcast(count_table(docs, hashes, size // 40))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -128,7 +127,11 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, place)],
                                              names=["doc_id", "text", "removed"])
 
-    repeated_runs(docs).write.parquet(f"{folder}/repeats")
+    hashes = lambda texts: (h for h, _, _ in runs(texts))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = docs.sparkSession.sparkContext.broadcast(count_table(docs, hashes, size // 40))
+    repeated_runs(docs, counts).write.parquet(f"{folder}/repeats")
+    counts.destroy()
     spans = (docs.sparkSession.read.parquet(f"{folder}/repeats").groupBy("doc_id")
              .agg(F.sort_array(F.collect_set(F.struct("first", "after"))).alias("spans")))
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(

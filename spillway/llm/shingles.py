@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
