@@ -220,15 +220,15 @@ def link_documents(docs: DataFrame, folder: str, common: int = FREQUENT, paired:
     members = (index.select("doc_id", F.explode("rare").alias("key")).groupBy("key")
                .agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).filter(F.size("ids") > 1).select("ids").distinct())
     later = lambda a, i: F.transform(F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("a"), b.alias("b")))
-    pairs = members.select(F.explode(F.flatten(F.transform("ids", later))).alias("p")).select("p.*").distinct()
-    links = stored(_verified(pairs, index), "rare_links")
+    pairs = members.select(F.explode(F.flatten(F.transform("ids", later))).alias("p")).select("p.*")
 
     # around a frequent key, compare with one document first, the one with most frequent shingles
     keys = index.select("doc_id", F.size("frequent").alias("n"), F.explode("frequent").alias("key"))
     centres = (keys.groupBy("key").agg(F.max(F.struct("n", "doc_id"))["doc_id"].alias("a"), F.min("doc_id").alias("x"),
                                        F.max("doc_id").alias("y")).filter("x < y").select("key", "a"))
-    spokes = stored(keys.join(centres, "key").filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "spokes")
-    links = links.union(stored(_verified(spokes, index), "centre_links"))
+    spokes = stored(keys.join(centres, "key").filter("doc_id != a").select(
+        F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), "spokes")
+    links = stored(_verified(stored(pairs.union(spokes).distinct(), "candidates"), index), "links")
     known = connected_components(links, f"{folder}/components")
     clusters = connected_components(spokes, f"{folder}/clusters").select(
         F.col("node").alias("doc_id"), F.col("component_id").alias("cluster"))
