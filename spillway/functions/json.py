@@ -26,11 +26,21 @@ def first_element_fields(c: Column | str, fields: Sequence[str], default: str =
     col = as_column(c)
     schema = "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
     is_list = col.rlike(r"^\s*\[")
-    parsed = F.when(is_list, F.from_json(col, schema))
+    parsed = F.when(is_list, F.from_json(_python_as_json(col), schema,
+                                          {"allowBackslashEscapingAnyCharacter": "true"}))
     first = F.try_element_at(parsed, F.lit(1))
     return {f: F.coalesce(first.getField(f), F.lit(default)) for f in fields}
 
 
+def _python_as_json(text: Column) -> Column:
+    """Python's ``None`` outside of strings as ``null``, and ``\\x41`` escapes as ``\\u0041``."""
+    string = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
+    nulls = F.when(text.contains("None"), F.regexp_replace(
+        text, F.lit(rf"""(?s)\G((?:{string}|[^'"N]|N(?!one\b))*+)None\b"""), F.lit("$1null"))).otherwise(text)
+    return F.when(text.contains("\\x"), F.regexp_replace(
+        nulls, F.lit(r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"), F.lit(r"$1\\u00$2"))).otherwise(nulls)
+
+
 def json_number(c: Column | str, path: str, default: float = 0.0) -> Column:
     """Number at ``path`` of JSON text; ``default`` when the text itself is null.
 

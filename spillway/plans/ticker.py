@@ -28,7 +28,7 @@ from spillway.operators.analytics import approx_quantiles
 from spillway.operators.reconcile import JSON_OPTIONS
 from spillway.operators.sample import sample_n
 from spillway.operators.upsert import latest_per_key
-from spillway.session import read_table, run_dir
+from spillway.session import path_exists, read_table, run_dir
 from spillway.streaming.runner import run_to_end
 from spillway.streaming.sources import table_stream
 
@@ -171,9 +171,29 @@ def publish_rows(df: DataFrame, topic: str, id_column: str | None = None) -> Dat
     return df.select(*ident, F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), value.alias("value"))
 
 
-def write_to_topic(messages: DataFrame, topic_path: str) -> None:
-    """Append messages (``key``, ``value``, ``topic``) to a topic kept as a Parquet folder."""
-    messages.select("key", F.col("value").cast("binary").alias("value"), "topic").write.mode("append").parquet(topic_path)
+def write_to_topic(messages: DataFrame, topic_path: str, partitions: int = 6) -> None:
+    """Append messages (``key``, ``value``, ``topic``) to a topic kept as a Parquet folder.
+
+    Each gets one of ``partitions`` partitions, an offset there that is larger
+    than all earlier ones (offsets may leave gaps), and the time of appending,
+    so the folder reads like a topic.  One writer at a time may append.
+    """
+    spark = messages.sparkSession
+    last = None
+    if path_exists(spark, topic_path):
+        last = spark.read.parquet(topic_path).agg(F.max("offset")).first()[0]
+    (messages.select("key", F.col("value").cast("binary").alias("value"), "topic",
+                     F.monotonically_increasing_id().alias("_n"))
+     .select("key", "value", "topic", F.pmod("_n", F.lit(partitions)).cast("int").alias("partition"),
+             (F.col("_n") + F.lit(0 if last is None else last + 1)).alias("offset"),
+             F.current_timestamp().cast("timestamp_ntz").alias("timestamp"))
+     .write.mode("append").parquet(topic_path))
+
+
+def publish_to_kafka(messages: DataFrame, servers: str) -> None:
+    """Send messages (``key``, ``value``, ``topic``) to the Kafka cluster at ``servers``."""
+    (messages.select("key", "value", "topic").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).save())
 
 
 # ---------------------------------------------------------------------------

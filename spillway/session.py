@@ -10,6 +10,7 @@ laptops work out of the box; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,6 +71,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder that all runs of ``job`` over the tables in ``data_dir`` share, under the work folder.
+
+    What a run leaves there is what the next one builds on.
+    """
+    return f"{work_dir(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def derby_memory_url(name: str) -> str:
     """JDBC URL of an embedded in-memory Derby database called ``name``.
 

@@ -143,3 +143,13 @@ def test_topic_schema_names_kafka_columns():
 def test_publish_matches_sql(spark, mid_dir, con):
     msgs = ticker.publish_rows(read_table(spark, mid_dir, "legacy_orders"), "orders-feed", id_column="order_line_id")
     assert_same(msgs, con, ticker_sql.PUBLISH_ORDERS_SQL)
+
+
+def test_published_messages_can_all_be_consumed(spark, tmp_path):
+    for start in (0, 100):
+        rows = spark.range(start, start + 100, numPartitions=3)
+        ticker.write_to_topic(ticker.publish_rows(rows, "numbers"), f"{tmp_path}/topic")
+    topic = spark.read.parquet(f"{tmp_path}/topic")
+    assert ticker.distinct_messages(topic).count() == 200
+    first, second = (topic.filter(f"get_json_object(cast(value AS string), '$.id') {side} 100") for side in ("<", ">="))
+    assert first.agg({"offset": "max"}).first()[0] < second.agg({"offset": "min"}).first()[0]
