@@ -6,7 +6,11 @@ whole corpus.  The first occurrence of a repeated run stays; parts
 covered by any later one are removed.
 
 A text pasted into the middle of a sentence starts with a capital letter, so a
-capitalised word also starts a part.
+capitalised word also starts a part.  Parts that are still long are cut before the word with the
+least hash among any ``PART_WORDS`` words in a row.  Such a cut depends only on
+the words around it, so copies of a passage are cut alike wherever they stand,
+and any 50 words that repeat hold a whole run.  In scripts written without
+blanks, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -25,20 +29,33 @@ from spillway.session import read_table, run_dir
 
 RUN_PARTS = 3
 RUN_WORDS = 20
+PART_WORDS = 8  # cuts agree from the 8th word of a copied passage to the 8th last; a run between them takes up to 34 words
 
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".!?,;:"]] = True
 
 
+def _least_of_windows(order: np.ndarray) -> np.ndarray:
+    """The place of the least value in each ``PART_WORDS`` consecutive ones, the last of equal values."""
+    n = max(0, len(order) - PART_WORDS + 1)
+    least, place = order[:n].copy(), np.arange(n)
+    for k in range(1, PART_WORDS):
+        lower = np.flatnonzero(order[k:k + n] <= least)
+        least[lower] = order[lower + k]
+        place[lower] = lower + k
+    return place
+
+
 def runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Hash, first byte and end byte of every run of each text.
 
     A run starts at each part and takes the fewest parts that make at least
-    ``RUN_PARTS`` parts and ``RUN_WORDS`` words.  It ends where the next part starts.
+    ``RUN_PARTS`` parts and ``RUN_WORDS`` words; another such run ends with each part.
+    It ends where the next part starts.  Runs of one repeated word are left out.
     """
     for low, high in chunks(texts):
         part = texts.slice(low, high - low)
-        words, bounds, starts, ends = word_hashes(part)
+        words, bounds, starts, ends = word_hashes(part, characters=True)
         offsets = text_offsets(part).astype(np.int64)
         if len(words):
             data = np.frombuffer(part.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
@@ -49,7 +66,9 @@ def runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
             capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
             opens[1:] = _STOPS[data[ends[:-1]]] | (lines[starts[1:]] > lines[ends[:-1]]) | capital[1:]
             opens[bounds[:-1][bounds[:-1] < len(words)]] = True
+            opens[_least_of_windows(np.where(opens, np.uint64(0), words | np.uint64(1)))] = True
             heads = np.flatnonzero(opens)
+            changes = np.concatenate(([0], np.cumsum(words[1:] != words[:-1])))
             up, down = power_tables(len(words) + 1)
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)], dtype=np.uint64)))
         for a, b, offset, size in zip(bounds[:-1].tolist(), bounds[1:].tolist(), (offsets[:-1] - offsets[0]).tolist(),
@@ -59,18 +78,26 @@ def runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
                 continue
             own = heads[np.searchsorted(heads, a):np.searchsorted(heads, b)]
             stops = np.append(own, b)
-            k = np.maximum(np.arange(len(own)) + RUN_PARTS, np.searchsorted(stops, own + RUN_WORDS))
-            some = k < len(stops)
-            head, stop = own[some], stops[k[some]]
+            each = np.arange(len(stops))
+            to = np.maximum(each + RUN_PARTS, np.searchsorted(stops, stops + RUN_WORDS))
+            since = np.minimum(each - RUN_PARTS, np.searchsorted(stops, stops - RUN_WORDS, "right") - 1)
+            onward, back = to < len(stops), since >= 0
+            pairs = np.unique(np.concatenate((each[onward] * len(stops) + to[onward], since[back] * len(stops) + each[back])))
+            head, stop = stops[pairs // len(stops)], stops[pairs % len(stops)]
+            varied = changes[head] < changes[stop - 1]
+            head, stop = head[varied], stop[varied]
             bytes_after = np.where(stop < b, starts[np.minimum(stop, len(starts) - 1)] - offset, size)
             yield mix((sums[stop] - sums[head]) * down[head]), starts[head] - offset, bytes_after
 
 
-def repeated_runs(docs: DataFrame, shared: Broadcast) -> DataFrame:
+def repeated_runs(docs: DataFrame, shared: Broadcast, folder: str) -> DataFrame:
     """All but the first occurrence of each repeated run: ``doc_id, first, after``, in bytes.
 
-    The first occurrence is that of the smallest id, and in it the leftmost.
+    The first occurrence is that of the smallest id, and in it the leftmost.  Where a
+    later one overlaps it, only what follows the first is returned.
     ``shared`` is the count table of all runs; those that occur once go no further.
+    The others and their first occurrences are written below ``folder``: read from there, a
+    run that very many documents share can be joined by several tasks.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,10 +112,16 @@ def repeated_runs(docs: DataFrame, shared: Broadcast) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)],
                                                  names=["doc_id", "run", "first", "after"])
 
-    found = docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, run long, first long, after long")
-    firsts = (found.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n"))
-              .filter("n > 1").select("run", F.col("kept.doc_id").alias("kept_id"), F.col("kept.first").alias("kept_first")))
-    return found.join(firsts, "run").filter("doc_id != kept_id or first != kept_first").select("doc_id", "first", "after")
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    found = stored(docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, run long, first long, after long"), "runs")
+    firsts = stored(found.groupBy("run").agg(F.min(F.struct("doc_id", "first", "after")).alias("kept"), F.count("*").alias("n"))
+                    .filter("n > 1").select("run", "kept"), "firsts")
+    return found.join(firsts, "run").filter("doc_id != kept.doc_id or first != kept.first").select(
+        "doc_id", F.when(F.col("doc_id") == F.col("kept.doc_id"), F.greatest("first", "kept.after")).otherwise(F.col("first")).alias("first"),
+        "after")
 
 
 def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
@@ -129,8 +162,8 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
 
     hashes = lambda texts: (h for h, _, _ in runs(texts))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counts = docs.sparkSession.sparkContext.broadcast(count_table(docs, hashes, size // 40))
-    repeated_runs(docs, counts).write.parquet(f"{folder}/repeats")
+    counts = docs.sparkSession.sparkContext.broadcast(count_table(docs, hashes, size // 20))
+    repeated_runs(docs, counts, folder).write.parquet(f"{folder}/repeats")
     counts.destroy()
     spans = (docs.sparkSession.read.parquet(f"{folder}/repeats").groupBy("doc_id")
              .agg(F.sort_array(F.collect_set(F.struct("first", "after"))).alias("spans")))

@@ -75,11 +75,21 @@ def text_offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + len(texts) + 1]
 
 
-def word_hashes(texts: pa.Array, breaks: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Marks the first byte of each character of a script written without blanks: Chinese, Japanese, Thai, Lao, Burmese, Khmer."""
+    second = np.append(data[1:], np.uint8(0))
+    return (((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (second >= 0xB8) & (second <= 0xBB))
+            | ((data == 0xE1) & (((second >= 0x80) & (second <= 0x82)) | (second == 0x9E) | (second == 0x9F)))
+            | ((data == 0xF0) & (second >= 0xA0) & (second <= 0xB3)))
+
+
+def word_hashes(texts: pa.Array, breaks: np.ndarray = _WHITE,
+                characters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, the first word of each row (and one past the last), and each
     word's first and last byte counted from the start of the first text.
 
-    ``breaks`` marks the bytes that separate words.  A null text has no words.
+    ``breaks`` marks the bytes that separate words.  With ``characters``, each
+    character of a script written without blanks is a word.  A null text has no words.
     """
     offsets = text_offsets(texts).astype(np.int64)
     if texts.buffers()[2] is None or offsets[-1] == offsets[0]:
@@ -92,8 +102,15 @@ def word_hashes(texts: pa.Array, breaks: np.ndarray = _WHITE) -> tuple[np.ndarra
     first[1:] &= ~word[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     first[edges] = word[edges]
+    if characters and (data >= 0xE0).any():
+        alone = _unspaced(data)
+        after = np.flatnonzero(alone)
+        after = after + np.where(data[after] == 0xF0, 4, 3)
+        after = after[after < len(data)]
+        first |= alone
+        first[after] = word[after]
     last = word.copy()
-    last[:-1] &= ~word[1:]
+    last[:-1] &= ~word[1:] | first[1:]
     ends = offsets[1:][offsets[1:] > 0] - 1
     last[ends] = word[ends]
     starts = np.flatnonzero(first)

@@ -37,5 +37,30 @@ def test_later_occurrences_go_and_everything_else_stays(spark):
         assert "".join(c for k, c in enumerate(rows[i] or "") if k not in gone) == (r.text or "")
 
 
+def test_any_fifty_repeated_words_are_found_without_punctuation(spark):
+    source = random.Random(8)
+    words = ["".join(source.choices("abcdefghi", k=source.randint(2, 7))) for _ in range(2000)]
+    prose = lambda n: " ".join(source.choices(words, k=n))
+    passages = [prose(50) for _ in range(150)]
+    rows = [(i + 150 * k, f"{prose(40 + i % 9)} {p} {prose(45)}") for i, p in enumerate(passages) for k in (0, 1)]
+    found = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), run_dir(spark, "test")).collect()}
+    for i, text in rows:
+        assert found[i] == text if i < 150 else passages[i - 150] not in found[i]
+        assert found[i][:150] == text[:150] and found[i][-150:] == text[-150:]
+
+
+def test_copies_of_one_sentence_and_of_unspaced_scripts_go(spark):
+    source = random.Random(9)
+    sentence = " ".join("".join(source.choices("abcdefghi", k=5)) for _ in range(25)) + "."
+    scripts = ["".join(chr(source.randint(*span)) for _ in range(60)) for span in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E))]
+    refrain = " ".join(["one two three four five six seven"] * 30)
+    texts = [sentence, *scripts, sentence, *scripts, f"other 中文 {scripts[0]} end", refrain]
+    found = [r.text for r in remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                            run_dir(spark, "test")).orderBy("doc_id").collect()]
+    assert found[:4] == texts[:4] and found[4:8] == [""] * 4
+    assert len(found[8]) < 45 and found[8].startswith("other 中文 ") and found[8].endswith("end")
+    assert refrain.startswith(found[9].strip()) and 20 <= len(found[9].split()) < 40  # the first occurrence stays whole
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"), run_dir(spark, "test")).count() == 0
