@@ -5,6 +5,11 @@ document that holds a seed of an item is aligned with that item around the seed
 by the Smith-Waterman algorithm, which allows for replaced, added and missing
 words; the score tells what share of the item the document holds.
 
+A paraphrase scores low, as each replaced word also costs a point, and so does a
+quote of a part.  Neither happens by chance, so a lower share is enough where
+the score is that of several words, and a long passage is enough by itself.
+Seeds also come with a gap of one word, for texts where every third word was replaced.
+
 Documents are read where they lie and never shuffled.  Test items travel to them
 in blocks of bounded size, one pass over the documents for each block.
 """
@@ -26,10 +31,22 @@ SEED_WORDS = 4
 COMMON_SHARE = 1e-7  # a seed is common if chance alone puts it at more than this share of all word positions
 BLOCK_BYTES = 8 << 20
 LEAST_SCORE = 0.5
+EDITED_SCORE, EDITED_WORDS = 0.25, 8  # this share is enough if the score is also that of so many equal words
+QUOTED_WORDS = 30  # a score of so many equal words is enough, however long the item
 SLACK_WORDS = 8
 MATCH_SCHEMA = "doc_id long, item_id long, score double, start int, end int"
 
 
+def _seeds(words: np.ndarray) -> list[np.ndarray]:
+    """Hashes of ``SEED_WORDS`` words from each place on: in a row, and with a gap in the middle."""
+    return [run_hashes(words, SEED_WORDS), run_hashes(words, SEED_WORDS + 1, SEED_WORDS // 2)]
+
+
+def _enough(words: int, least_score: float) -> float:
+    """The score from which on a document holds an item of so many words."""
+    return min(least_score * words, max(EDITED_SCORE * words, EDITED_WORDS), QUOTED_WORDS)
+
+
 class Items:
     """The words and seeds of a block of test items."""
 
@@ -39,29 +56,30 @@ class Items:
         self.words = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         seeds, owners, places = [], [], []
         for k, own in enumerate(self.words):
-            runs = run_hashes(own, SEED_WORDS)
             chance = np.log([word_shares.get(w, 0) or 1e-12 for w in own.tolist()] or [0.0])
-            total = np.convolve(chance, np.ones(SEED_WORDS), "valid")[:len(runs)] if len(runs) else np.zeros(0)
-            rare = np.flatnonzero(total <= np.log(COMMON_SHARE))
-            if 2 * len(rare) < len(runs):  # an item of common words only is searched by all its seeds
-                rare = np.arange(len(runs))
-            seeds.append(runs[rare])
-            owners.append(np.full(len(rare), k))
-            places.append(rare)
+            for runs, counted in zip(_seeds(own), (np.ones(SEED_WORDS), np.insert(np.ones(SEED_WORDS), SEED_WORDS // 2, 0))):
+                total = np.convolve(chance, counted, "valid")[:len(runs)] if len(runs) else np.zeros(0)
+                rare = np.flatnonzero(total <= np.log(COMMON_SHARE))
+                if 2 * len(rare) < len(runs):  # an item of common words only is searched by all its seeds
+                    rare = np.arange(len(runs))
+                seeds.append(runs[rare])
+                owners.append(np.full(len(rare), k))
+                places.append(rare)
         seeds, owners, places = map(np.concatenate, (seeds, owners, places))
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owners, self.places = seeds[order], owners[order], places[order]
 
     def matches(self, words: np.ndarray, least_score: float) -> Iterator[tuple[int, float, int, int]]:
         """The best alignment with each item in a document: item id, score, first word, last word."""
-        runs = run_hashes(words, SEED_WORDS)
+        shapes = _seeds(words)
+        runs, begin = np.concatenate(shapes), len(shapes[0])
         low = np.searchsorted(self.seeds, runs, "left")
         hit = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == runs) if len(self.seeds) else low[:0]
         spots: dict[int, list[int]] = {}
         for at in hit.tolist():
-            k = int(low[at])
+            k, place = int(low[at]), at if at < begin else at - begin
             while k < len(self.seeds) and self.seeds[k] == runs[at]:
-                spots.setdefault(int(self.owners[k]), []).append(at - int(self.places[k]))
+                spots.setdefault(int(self.owners[k]), []).append(place - int(self.places[k]))
                 k += 1
         for k, begins in spots.items():
             item, best = self.words[k], (0, 0, 0)
@@ -73,7 +91,7 @@ class Items:
                     found = align(item, words[start:begins[i - 1] + len(item) + slack])
                     best = max(best, (found[0], start + found[1], start + found[2]))
                     first = i
-            if best[0] >= least_score * len(item):
+            if best[0] >= _enough(len(item), least_score):
                 yield self.ids[k], best[0] / len(item), best[1], best[2]
 
 
@@ -144,7 +162,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
     """Pairs of ``docs(doc_id, text)`` and ``items(item_id, text)`` where the document holds the item.
 
     Returns ``doc_id, item_id, score, start, end``: the share of the item found,
-    less edits, and the characters it takes in the document (end exclusive).
+    less edits, and the characters it takes in the document (end exclusive).  A
+    share of ``least_score`` is always enough; for edited copies and long quotes, less is.
     Case and punctuation don't count.  Each pair appears once, with its best
     place; equal documents are all reported.  Null texts hold nothing, and items
     of fewer than ``SEED_WORDS`` words are not searched.  Further columns are ignored.

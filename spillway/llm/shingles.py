@@ -123,14 +123,15 @@ def word_hashes(texts: pa.Array, breaks: np.ndarray = _WHITE,
     return hashes, np.searchsorted(starts, offsets), starts, np.flatnonzero(last)
 
 
-def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` consecutive words."""
+def run_hashes(words: np.ndarray, size: int, gap: int = 0) -> np.ndarray:
+    """Hash of every run of ``size`` consecutive words; the word at place ``gap``, if not 0, may be any."""
     n = len(words) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     total = words[:n] * _POSITION[0]
     for i in range(1, size):
-        total += words[i:i + n] * _POSITION[i]
+        if i != gap:
+            total += words[i:i + n] * _POSITION[i]
     return mix(total)
 
 

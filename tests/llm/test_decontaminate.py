@@ -53,6 +53,25 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert {r.doc_id for r in drop_leaks(table, questions).collect()} == {d[0] for d in docs} - {d for d, _ in expected}
 
 
+def test_paraphrases_and_partial_quotes_are_found(spark):
+    source = random.Random(6)
+    items = [(k, " ".join(prose(n, 2000 + k))) for k, n in enumerate([25, 40, 80, 200, 400] * 6)]
+    docs = []
+    for k, text in items:
+        own = text.split()
+        if k < 10:  # 30% of the words replaced, anywhere
+            for i in source.sample(range(len(own)), round(0.3 * len(own))):
+                own[i] = "edited"
+        elif k < 20:  # every third word replaced
+            own[::3] = ["edited"] * len(own[::3])
+        else:  # a part of the item, word for word
+            own = own[len(own) // 4:][:max(12, min(90, len(own) * 45 // 100))]
+        docs.append((k, " ".join(prose(150, 3000 + k) + own + prose(150, 4000 + k))))
+    table, questions = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table, questions).collect()} == {(k, k) for k, _ in items}
+    assert drop_leaks(table, questions).count() == 0
+
+
 def test_empty_tables(spark):
     docs, items = "doc_id long, text string", "item_id long, text string"
     some = spark.createDataFrame([(1, "some text")], docs)
