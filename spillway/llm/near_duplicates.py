@@ -249,6 +249,20 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each component, the one with the smallest id stays."""
-    kept = link_documents(docs, folder).filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` without near duplicates: of each component, the one with the smallest id stays.
+
+    Ids may be null or occur more than once: rows are told apart by a number of
+    their own, written with them below ``folder``.  A null id comes after all others.
+    Rows without words are nobody's copies and stay, but of those with equal id and text, one does.
+    """
+    number = "_row_number"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = docs.sparkSession.read.parquet(f"{folder}/rows")
+    linked = link_documents(rows.select(F.col(number).alias("doc_id"), "text"), folder)
+    places = linked.withColumnRenamed("doc_id", number).join(rows.select(number, "doc_id", F.xxhash64("text").alias("text_hash")), number)
+    blank = F.col("n_shingles") == 0
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    kept = (places.withColumn("component_id", F.when(~blank, F.col("component_id")))
+            .groupBy("component_id", F.when(blank, F.struct("doc_id", "text_hash")).alias("blank"))
+            .agg(F.min(order)[number].alias(number)))
+    return rows.join(kept.select(number), number, "left_semi").select(docs.columns)

@@ -91,3 +91,11 @@ def test_empty_table_and_kept_copies(spark):
     docs = spark.createDataFrame([(3, "a b c d e f", 1), (1, "a b c d e f", 2), (2, None, 3)], "doc_id long, text string, size int")
     assert near_duplicates.link_documents(docs.limit(0), run_dir(spark, "test")).count() == 0
     assert sorted(r.doc_id for r in near_duplicates.keep_first_copies(docs, run_dir(spark, "test")).collect()) == [1, 2]
+
+
+def test_null_and_repeated_ids_neither_lose_nor_double_rows(spark):
+    rows = [(None, "a clean text without an id of its own"), (None, "some other clean text that has no id"), (5, "this row occurs twice in the table"),
+            (5, "this row occurs twice in the table"), (6, "one id for two"), (6, "quite different texts"), (7, None), (7, None), (None, ""),
+            (None, "a text with a null id and a copy"), (8, "a text with a null id and a copy")]
+    found = near_duplicates.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string"), run_dir(spark, "test")).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(set(rows) - {rows[9]}, key=repr)
