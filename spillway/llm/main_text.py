@@ -38,6 +38,14 @@ FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement banner sponso
     popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead toolbar comment comments
     disqus reply replies related recommended share sharing social newsletter subscribe signup login search pagination
     pager widget complementary contentinfo hidden""".split())
+#: Words that make a compound with those names, as in "site-footer" or "cookie-bar"; "has-sidebar" says something else.
+_COMPOUNDS = frozenset("""area bar block body bottom box btn button container footer form global header inner item items left
+    link links list main module page post primary right secondary section site slot text title top unit widgets wrap
+    wrapper""".split())
+#: Elements that some sites put around the whole page.
+_WRAPPERS = frozenset(("form", "div", "section", "article", "main", "span", "table", "tbody", "tr", "td", "center"))
+_WRAPPED_WORDS, _WRAPPED_TIMES = 10, 10  # a dropped wrapper holds the page if it has so many words, and so many times those outside
+
 #: Elements that run on within a line of text; all others separate blocks.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span
     strike strong sub sup time tt u var wbr""".split())
@@ -72,6 +80,14 @@ def tokens(page: str) -> Iterator[Token]:
         yield page[at:], "", ""
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether a class, id or role is a furniture name or a known compound of one."""
+    if name in FURNITURE_NAMES:
+        return True
+    parts = [p for p in re.split("[-_]+", name) if p and not p.isdigit()]
+    return not FURNITURE_NAMES.isdisjoint(parts) and all(p in FURNITURE_NAMES or p in _COMPOUNDS for p in parts)
+
+
 @dataclass
 class PageModel:
     """Weights of tags by label, and the labels of elements that hold no article text."""
@@ -82,21 +98,42 @@ class PageModel:
     def holds_no_article(self, name: str, label: str, inside: bool) -> bool:
         if name in FURNITURE_ELEMENTS or label in self.furniture or name == "header" and not inside:
             return True
-        return " " in label and name not in ("html", "body") and any(
-            part in FURNITURE_NAMES for word in label.split(" ")[1:] for part in [word, *re.split("[-_]+", word)])
+        return " " in label and name not in ("html", "body") and any(map(_names_furniture, label.split()[1:]))
 
 
 def extract(page: str, model: PageModel) -> str:
-    """The main text of a page: blocks in order, with single spaces within and between them."""
+    """The main text of a page: blocks in order, with single spaces within and between them.
+
+    An element that looks like furniture but holds nearly all words of the page is read as a part of it.
+    """
+    kept: set[int] = set()
+    while True:
+        text, outside, dropped = _scan(page, model, kept)
+        words, place = max(dropped, default=(0, 0))
+        if words < max(_WRAPPED_WORDS, _WRAPPED_TIMES * outside):
+            return text
+        kept.add(place)
+
+
+def _scan(page: str, model: PageModel, kept: set[int]) -> tuple[str, int, list[tuple[int, int]]]:
+    """The best stretch, the number of words outside of dropped elements, and the dropped elements that may be wrappers.
+
+    The latter are given by their words and the number of their tag; those in ``kept`` are not dropped.
+    """
+    outside, dropped = 0, []
     best, best_from, best_to = 0.0, 0, 0
     total, start = 0.0, 0
     parts: list[str] = []
     skipped, depth, inside = "", 0, 0
-    for kind, name, label in tokens(page):
+    for place, (kind, name, label) in enumerate(tokens(page)):
         if not name:
-            if not skipped and not kind.isspace():
+            if skipped and skipped in _WRAPPERS:
+                dropped[-1] = (dropped[-1][0] + len(kind.split()), dropped[-1][1])
+            elif not skipped and not kind.isspace():
                 parts.append(entities.unescape(kind))
-                total += len(kind.split())
+                words = len(kind.split())
+                total += words
+                outside += words
                 if total > best:
                     best, best_from, best_to = total, start, len(parts)
             elif not skipped:
@@ -113,14 +150,16 @@ def extract(page: str, model: PageModel) -> str:
         if article:
             inside = max(0, inside + (1 if opens else -1))
         skipped = ""
-        if opens and name not in _VOID and model.holds_no_article(name, label, bool(inside)):
+        if opens and name not in _VOID and place not in kept and model.holds_no_article(name, label, bool(inside)):
             skipped, depth = name, 1
+            if name in _WRAPPERS:
+                dropped.append((0, place))
         if name not in INLINE or skipped:
             parts.append(" ")
         total += BOUNDARY_TAG if article else model.tags.get(kind + label, USUAL_TAG if name not in INLINE else 0.0)
         if total <= 0:
             total, start = 0.0, len(parts)
-    return " ".join("".join(parts[best_from:best_to]).split())
+    return " ".join("".join(parts[best_from:best_to]).split()), outside, dropped
 
 
 def train_model(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> PageModel:

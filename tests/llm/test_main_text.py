@@ -16,6 +16,15 @@ def test_furniture_is_left_out():
     assert extract(page, MODEL) == TEXT
 
 
+def test_wrappers_with_telling_names_keep_their_text():
+    for name in ("overflow-hidden", "has-sidebar", "no-comments", "content-sidebar", "hidden md:block"):
+        assert extract(f"<div class='{name}'>{STORY}</div><footer>Site</footer>", MODEL) == TEXT
+        assert extract(f"<nav>menu</nav><main class='{name}'>{STORY}</main>", MODEL) == TEXT
+    assert extract(f"<form id=aspnetForm><div class=menu>Home</div><div>{STORY}</div><div class=site-footer>Site</div></form>", MODEL) == TEXT
+    comments = "<p>A reader says something rather long about this</p>" * 12
+    assert extract(f"<div>{STORY}</div><div class=comments-area>{comments}</div><div class=cookie-bar>We use cookies</div>", MODEL) == TEXT
+
+
 def test_odd_pages():
     assert extract("", MODEL) == extract("<p></p><nav>menu</nav>", MODEL) == ""
     assert extract("just  text & more", MODEL) == "just text & more"
