@@ -156,6 +156,8 @@ def _scan(page: str, model: PageModel, kept: set[int]) -> tuple[str, int, list[t
                 dropped.append((0, place))
         if name not in INLINE or skipped:
             parts.append(" ")
+        if skipped and inside and not article:  # what is left out of an article doesn't part it
+            continue
         total += BOUNDARY_TAG if article else model.tags.get(kind + label, USUAL_TAG if name not in INLINE else 0.0)
         if total <= 0:
             total, start = 0.0, len(parts)

@@ -25,6 +25,12 @@ def test_wrappers_with_telling_names_keep_their_text():
     assert extract(f"<div>{STORY}</div><div class=comments-area>{comments}</div><div class=cookie-bar>We use cookies</div>", MODEL) == TEXT
 
 
+def test_adverts_do_not_cut_off_short_texts_beside_them():
+    model = PageModel({"<div ad": -6.0})
+    advert = "<div class=ad>Buy this now</div>"
+    assert extract(f"<article><h1>A headline</h1>{advert}{STORY}{advert}<p>The end.</p></article>", model) == f"A headline {TEXT} The end."
+
+
 def test_odd_pages():
     assert extract("", MODEL) == extract("<p></p><nav>menu</nav>", MODEL) == ""
     assert extract("just  text & more", MODEL) == "just text & more"
