@@ -34,6 +34,9 @@ END_OF_DOCUMENT = 1
 OPEN_WINDOWS = 512
 CACHED_WORDS = 200_000
 
+#: The vocabulary's one special token, which it also reads in the middle of texts.
+CONTROL_TEXT, CONTROL_ID = "<|endoftext|>", 50256
+
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -76,7 +79,9 @@ class Tokenizer(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """The text's ids as unsigned 32-bit integers, without special tokens."""
+        """The text's ids as unsigned 32-bit integers; only a ``CONTROL_TEXT`` in it gives a special one."""
+        if CONTROL_TEXT in text:
+            return array("I", [CONTROL_ID]).tobytes().join(map(self.encode, text.split(CONTROL_TEXT)))
         first, blank, rest = text.partition(" ")
         if not blank or not first or text[-1] == " " or BLANK_AND_WHITE.search(text):
             return array("I", self._encode(text)).tobytes()

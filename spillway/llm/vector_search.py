@@ -29,14 +29,17 @@ def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
-def whole_vectors(table: DataFrame, scale: int = 64) -> DataFrame:
-    """``vec_id`` and the components of ``embedding`` times ``scale``, rounded down, as ``vector``.
+def whole_vectors(table: DataFrame, scale: int = 64, kept: tuple[str, ...] = ()) -> DataFrame:
+    """``vec_id``, the columns in ``kept``, and the components of ``embedding`` times ``scale``, rounded down, as ``vector``.
 
-    Vectors that are null or empty, or hold a null or a non-finite component, are left out.
+    Left out are vectors that are null or empty, or hold a null or a non-finite component, and rows with a null
+    among the other columns.  Of rows with the same id, one counts: the smallest by the columns in that order.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return table.filter(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & sound).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"))
+    vectors = table.filter(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & sound).select(
+        "vec_id", *kept, F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"))
+    return (vectors.dropna(subset=["vec_id", *kept]).groupBy("vec_id").agg(F.min(F.struct(*kept, "vector")).alias("row"))
+            .select("vec_id", "row.*"))
 
 
 class Pivots:

@@ -1,6 +1,7 @@
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -8,13 +9,16 @@ from tokenizers import Tokenizer
 from spillway.llm.packing import OPEN_WINDOWS, WindowPacker, pack_documents, vocabulary_file
 
 TEXTS = [None, "", " ", "a", "two words", "  leading and  double blanks ", "line\n\nbreaks \n and\ttabs", "naïve Größe 12 345!",
-         "<|endoftext|> is plain text", "it's we'll x  y", "word " * 5000, "same text", "same text"]
+         "<|endoftext|> and a<|endoftext|><|endoftext|> b", "it's we'll x  y", "word " * 5000, "same text", "same text"]
+
+
+@lru_cache(1)
+def reference_tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def reference_ids(text):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+    return reference_tokenizer().encode(text or "", add_special_tokens=False).ids + [1]
 
 
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark):

@@ -10,7 +10,7 @@ SCHEMA = "vec_id long, embedding array<float>, vector string"
 def plain_search(rows, k):
     """Compare every query with every vector."""
     kept = {i: np.floor(np.array(v, np.float32).astype(float) * 64).astype(int) for i, v, _ in rows
-            if v and all(x is not None and np.isfinite(x) for x in v)}
+            if i is not None and v and all(x is not None and np.isfinite(x) for x in v)}
     found = set()
     for q in (i for i in kept if i % 20 == 0):
         order = sorted((-int(kept[q] @ v), i) for i, v in kept.items() if i != q)[:k]
@@ -25,6 +25,7 @@ def test_results_match_a_plain_search(spark, monkeypatch, n, group, ring, sample
     source = np.random.default_rng(n)
     centres = source.normal(0, 1, (6, 8))
     rows = [(i, (centres[i % 6] * (1 + i % 3) + source.normal(0, 0.05, 8)).tolist() if i % 3 else [0.25] * 8, "x") for i in range(n)]
+    rows += rows[:3] + [(None, [1.0] * 8, "no id")] * 2  # repeated queries count once
     rows += [(9000, None, ""), (9020, [], ""), (9040, [None] * 8, ""), (9060, [float("nan")] * 8, ""), (9080, [float("inf")] * 8, "")]
     vectors = vector_search.whole_vectors(spark.createDataFrame(rows, SCHEMA))
     index, pivots = vector_search.build_index(vectors, run_dir(spark, "test"))
