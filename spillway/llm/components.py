@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
+def join_spread(many: DataFrame, few: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join ``few`` rows to ``many``, dealing the rows of a very frequent key out to several tasks."""
+    salted = many.withColumn("salt", F.pmod(F.xxhash64(*(c for c in many.columns if c not in on)), F.lit(SALTS)).cast("int"))
+    copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copied, [*on, "salt"], how).drop("salt")
+
+
 def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of the links ``a[i] - b[i]`` in order, and the smallest node that each one reaches."""
     nodes, places = np.unique(np.concatenate((a, b)), return_inverse=True)

@@ -31,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm.components import connected_components
+from spillway.llm.components import connected_components, join_spread
 from spillway.llm.counting import CELL_BITS, count_table
 from spillway.llm.shingles import mix, pieces, shingle_sets
 from spillway.session import read_table, run_dir
@@ -41,6 +41,7 @@ FREQUENT = 32  # a shingle of more documents is frequent
 PAIRED_SIZE = 192  # sets of at most this size use pairs of frequent shingles
 HISTOGRAM = 256
 BLOCK = 1000  # documents compared with as many others at once
+NUMBER = "_row_number"
 
 
 def _least_overlap(sizes):
@@ -196,7 +197,7 @@ def link_documents(docs: DataFrame, folder: str, common: int = FREQUENT, paired:
     Returns ``doc_id, n_shingles, component_id`` for every row: the size of its
     shingle set and the smallest id reachable over links, its own included.  A
     document of fewer than five words has its whole text as one shingle; without
-    words it has none and is linked with nothing.  Ids must be unique and not null.
+    words it has none and is linked with nothing.  Ids must be unique and not null; ``component_ids`` takes any.
     Further columns are ignored.  Intermediate tables are written below
     ``folder``, which all executors share.  ``common`` and ``paired`` are the bounds
     of frequent shingles and paired sets; they change the work, not the result.
@@ -209,7 +210,8 @@ def link_documents(docs: DataFrame, folder: str, common: int = FREQUENT, paired:
 
     prints = stored(_fingerprints(docs), "fingerprints")
     same = ["n_shingles", "print_a", "print_b"]
-    first = prints.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    first = prints.filter("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     counts = spark.sparkContext.broadcast(count_table(docs, shingle_sets, prints.agg(F.sum("n_shingles")).first()[0] or 0))
     index = stored(_index(docs, counts, common, paired), "index")
     counts.destroy()
@@ -222,11 +224,17 @@ def link_documents(docs: DataFrame, folder: str, common: int = FREQUENT, paired:
     later = lambda a, i: F.transform(F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("a"), b.alias("b")))
     pairs = members.select(F.explode(F.flatten(F.transform("ids", later))).alias("p")).select("p.*")
 
-    # around a frequent key, compare with one document first, the one with most frequent shingles
-    keys = index.select("doc_id", F.size("frequent").alias("n"), F.explode("frequent").alias("key"))
-    centres = (keys.groupBy("key").agg(F.max(F.struct("n", "doc_id"))["doc_id"].alias("a"), F.min("doc_id").alias("x"),
-                                       F.max("doc_id").alias("y")).filter("x < y").select("key", "a"))
-    spokes = stored(keys.join(centres, "key").filter("doc_id != a").select(
+    # around a frequent key, compare with one document first, the one with most frequent shingles;
+    # documents with the same keys have the same centres, so each list of keys is looked up once
+    listed = ["list_a", "list_b"]
+    nodes = index.filter(F.size("frequent") > 0).select("doc_id", "frequent", F.xxhash64("frequent").alias("list_a"),
+                                                        F.xxhash64(F.lit(1), "frequent").alias("list_b"))
+    lists = nodes.groupBy(*listed).agg(F.first("frequent").alias("frequent"), F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
+    keys = stored(lists, "key_lists").select(*listed, "x", "y", F.size("frequent").alias("n"), F.explode("frequent").alias("key"))
+    centres = (keys.groupBy("key").agg(F.max(F.struct("n", "y"))["y"].alias("a"), F.min("x").alias("x"), F.max("y").alias("y"))
+               .filter("x < y").select("key", "a"))
+    around = keys.select(*listed, "key").join(centres, "key").select(*listed, "a").distinct()
+    spokes = stored(join_spread(nodes.select("doc_id", *listed), around, listed).filter("doc_id != a").select(
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), "spokes")
     links = stored(_verified(stored(pairs.union(spokes).distinct(), "candidates"), index), "links")
     known = connected_components(links, f"{folder}/components")
@@ -239,13 +247,37 @@ def link_documents(docs: DataFrame, folder: str, common: int = FREQUENT, paired:
         known = connected_components(known.select(F.col("node").alias("a"), F.col("component_id").alias("b")).union(late),
                                      f"{folder}/all_components")
     # every document takes the component of the first one with an equal set
-    return (prints.join(first, same, "left").join(known.withColumnRenamed("node", "first_id"), "first_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id")))
+    known = stored(known, "known")
+    copies = first.filter("n > 1").join(known.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+        *same, F.coalesce("component_id", "first_id").alias("of_copies"))
+    return (join_spread(prints, copies, same, "left").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("of_copies", "component_id", "doc_id").alias("component_id")))
+
+
+def _numbered(docs: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``docs``, written below ``folder`` with a number of their own, since ids may be null or occur more than once."""
+    docs.withColumn(NUMBER, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    return docs.sparkSession.read.parquet(f"{folder}/rows")
+
+
+def component_ids(docs: DataFrame, folder: str) -> DataFrame:
+    """Components of near duplicates by row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id``.
+
+    As ``link_documents``, but ids may be null or repeated: every row is a document by itself, and its component is
+    named by the smallest id that is not null among its rows.
+    """
+    rows = _numbered(docs.select("doc_id", "text"), folder)
+    linked = link_documents(rows.select(F.col(NUMBER).alias("doc_id"), "text"), folder).withColumnRenamed("doc_id", NUMBER)
+    linked.join(rows.select(NUMBER, "doc_id"), NUMBER).write.parquet(f"{folder}/row_components")
+    linked = docs.sparkSession.read.parquet(f"{folder}/row_components").withColumnRenamed("component_id", "component")
+    names = linked.groupBy("component").agg(F.min("doc_id").alias("name"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return join_spread(linked, names, ["component"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("name", "doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
-    return link_documents(read_table(spark, data_dir, "documents"), run_dir(spark, "near_duplicates"))
+    return component_ids(read_table(spark, data_dir, "documents"), run_dir(spark, "near_duplicates"))
 
 
 def keep_first_copies(docs: DataFrame, folder: str) -> DataFrame:
@@ -255,14 +287,12 @@ def keep_first_copies(docs: DataFrame, folder: str) -> DataFrame:
     their own, written with them below ``folder``.  A null id comes after all others.
     Rows without words are nobody's copies and stay, but of those with equal id and text, one does.
     """
-    number = "_row_number"
-    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
-    rows = docs.sparkSession.read.parquet(f"{folder}/rows")
-    linked = link_documents(rows.select(F.col(number).alias("doc_id"), "text"), folder)
-    places = linked.withColumnRenamed("doc_id", number).join(rows.select(number, "doc_id", F.xxhash64("text").alias("text_hash")), number)
+    rows = _numbered(docs, folder)
+    linked = link_documents(rows.select(F.col(NUMBER).alias("doc_id"), "text"), folder)
+    places = linked.withColumnRenamed("doc_id", NUMBER).join(rows.select(NUMBER, "doc_id", F.xxhash64("text").alias("text_hash")), NUMBER)
     blank = F.col("n_shingles") == 0
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", NUMBER)
     kept = (places.withColumn("component_id", F.when(~blank, F.col("component_id")))
             .groupBy("component_id", F.when(blank, F.struct("doc_id", "text_hash")).alias("blank"))
-            .agg(F.min(order)[number].alias(number)))
-    return rows.join(kept.select(number), number, "left_semi").select(docs.columns)
+            .agg(F.min(order)[NUMBER].alias(NUMBER)))
+    return rows.join(kept.select(NUMBER), NUMBER, "left_semi").select(docs.columns)

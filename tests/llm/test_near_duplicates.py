@@ -99,3 +99,12 @@ def test_null_and_repeated_ids_neither_lose_nor_double_rows(spark):
             (None, "a text with a null id and a copy"), (8, "a text with a null id and a copy")]
     found = near_duplicates.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string"), run_dir(spark, "test")).collect()
     assert sorted(map(tuple, found), key=repr) == sorted(set(rows) - {rows[9]}, key=repr)
+
+
+def test_each_row_finds_its_component_whatever_its_id(spark):
+    text, other = "some text of more than five words", "quite another text of more than five words"
+    rows = [(None, text), (4, text), (3, text), (3, other), (9, other), (None, "alone without an id or a copy"), (7, "alone too but with an id"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.component_ids(docs, run_dir(spark, "test")).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [(None, 3, 3), (4, 3, 3), (3, 3, 3), (3, 4, 3), (9, 4, 3), (None, 3, None), (7, 2, 7), (7, 0, 7)], key=repr)
