@@ -103,7 +103,7 @@ def candidates(docs: DataFrame, folder: str, longest: int = LONGEST, least: int
     shared = spark.sparkContext.broadcast(filters)
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
+        seen: set[int] = set()
         for batch in pieces(batches):
             langs = batch.column("lang").to_pylist()
             salts = {lang: mix(np.array([hash_of(lang)], np.uint64))[0] for lang in set(langs)}
@@ -115,9 +115,12 @@ def candidates(docs: DataFrame, folder: str, longest: int = LONGEST, least: int
                     some = _has(shared.value[size - 2], hashes)
                     places, hashes = places[some], hashes[some]
                     marks, first = np.unique(mix(hashes ^ by_row[low + words.rows[places]]), return_index=True)
-                    new = ~np.isin(marks, seen, assume_unique=True)
-                    seen = np.union1d(seen if len(seen) < SEEN else seen[:0], marks[new])
-                    for i in first[new].tolist():
+                    if len(seen) > SEEN:
+                        seen.clear()
+                    for mark, i in zip(marks.tolist(), first.tolist()):
+                        if mark in seen:
+                            continue
+                        seen.add(mark)
                         a, b = words.starts[places[i]], words.ends[places[i] + size - 1] + 1
                         phrase = b" ".join(words.data[a:b].tobytes().lower().split()).decode()
                         rows.append((int(hashes[i] >> np.uint64(32 - bits)), langs[low + words.rows[places[i]]], phrase))
@@ -142,30 +145,46 @@ class PhraseTrie:
     """A trie of phrases by language as a double array.
 
     The child of state ``s`` by symbol ``c`` is ``base[s] + c``, if ``check`` names ``s`` there.  State 0 is none.
-    ``ends`` gives each phrase's state; the empty phrase is its language's root.
+    The empty phrase is its language's root.
     """
 
-    def __init__(self, langs: list[str], phrases: list[str]):
-        words = [p.encode().split(b" ") if p else [] for p in phrases]
-        sizes = np.array([len(w) for w in words])
-        hashes, *_ = word_hashes(pa.array([b" ".join(w).decode() for w in words], pa.string()), _BREAKS)
+    def __init__(self, langs: pa.Array, phrases: pa.Array):
+        hashes, bounds, *_ = word_hashes(phrases, _BREAKS)
         self.vocabulary, codes = np.unique(hashes, return_inverse=True)
-        codes += DIGIT  # both digits of a code are then above 0 or low
-        firsts = np.cumsum(sizes) - sizes
-        self.roots = {lang: k + 1 for k, lang in enumerate(sorted(set(langs)))}
+        codes += DIGIT  # the first digit is then above 0
+        self.roots = {lang: k + 1 for k, lang in enumerate(sorted(langs.unique().to_pylist()))}
         self.base = np.zeros(1 << 16, np.int32)
         self.check = np.full(1 << 16, -1, np.int32)
         self.check[:len(self.roots) + 1] = np.iinfo(np.int32).max  # taken, but nobody's children
-        self.ends = np.array([self.roots[lang] for lang in langs], np.int64)
-        for level in range(int(sizes.max(initial=0))):
-            some = np.flatnonzero(sizes > level)
-            code = codes[firsts[some] + level]
+        states = self.roots_of(langs)
+        for level in range(int(np.diff(bounds).max(initial=0))):
+            some = np.flatnonzero(np.diff(bounds) > level)
+            code = codes[bounds[some] + level]
             for symbol in (code // DIGIT, code % DIGIT):
-                self.ends[some] = self._children(self.ends[some], symbol)
+                states[some] = self._children(states[some], symbol)
         used = int(np.flatnonzero(self.check >= 0)[-1]) + 1
         size = used + int(codes.max(initial=0)) // DIGIT + DIGIT  # so that every step stays inside
         self.base, self.check = (np.append(a[:used], np.full(size - used, fill, np.int32)) for a, fill in ((self.base, 0), (self.check, -1)))
 
+    def roots_of(self, langs: pa.Array) -> np.ndarray:
+        return np.array([self.roots.get(lang, 0) for lang in langs.to_pylist()], np.int64)
+
+    def _codes(self, hashes: np.ndarray) -> np.ndarray:
+        """Codes of words; 0 for others than the trie's."""
+        if not len(self.vocabulary):
+            return np.zeros(len(hashes), np.int64)
+        codes = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
+        return np.where(self.vocabulary[codes] == hashes, codes + DIGIT, 0)
+
+    def find(self, langs: pa.Array, phrases: pa.Array) -> np.ndarray:
+        """The state of each phrase; 0 for those that the trie does not hold."""
+        hashes, bounds, *_ = word_hashes(phrases, _BREAKS)
+        codes, states = self._codes(hashes), self.roots_of(langs)
+        for level in range(int(np.diff(bounds).max(initial=0))):
+            some = np.flatnonzero(np.diff(bounds) > level)
+            states[some] = self.step(states[some], codes[bounds[some] + level])
+        return states
+
     def _children(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Place the children of all ``parents`` by ``symbols``, which may repeat, and return their states."""
         spread = int(symbols.max()) + 1
@@ -201,26 +220,24 @@ class PhraseTrie:
             self.base = np.append(self.base, np.zeros(more, np.int32))
             self.check = np.append(self.check, np.full(more, -1, np.int32))
 
-    def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        after = self.base[states] + symbols
-        return np.where(self.check[after] == states, after, 0)
+    def step(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The states after one more word each."""
+        for symbols in (codes // DIGIT, codes % DIGIT):
+            after = self.base[states] + symbols
+            states = np.where(self.check[after] == states, after, 0)
+        return states
 
     def reached(self, words: Words, roots: np.ndarray) -> Iterator[np.ndarray]:
         """The states that phrases from each word on reach, by length from 0; ``roots`` gives each word's first state."""
-        codes = np.minimum(np.searchsorted(self.vocabulary, words.hashes), len(self.vocabulary) - 1)
-        known = self.vocabulary[codes] == words.hashes if len(self.vocabulary) else np.zeros(len(codes), bool)
-        codes += DIGIT
+        codes = self._codes(words.hashes)
         places = np.flatnonzero(roots > 0)
         states = roots[places]
         yield states
-        last = places
         while len(places):
-            go = known[last]
-            places, last, states = places[go], last[go], states[go]
-            states = self.step(self.step(states, codes[last] // DIGIT), codes[last] % DIGIT)
+            states = self.step(states, codes[places])
             yield states[states > 0]
-            go = (states > 0) & words.joined[last]
-            places, last, states = places[go], last[go] + 1, states[go]
+            on = (states > 0) & words.joined[places]
+            places, states = places[on] + 1, states[on]
 
 
 def count_phrases(docs: DataFrame, phrases: DataFrame, folder: str, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
@@ -231,17 +248,15 @@ def count_phrases(docs: DataFrame, phrases: DataFrame, folder: str, trie_phrases
     spark = docs.sparkSession
     parts = -(-max(phrases.count(), 1) // trie_phrases)
     for part in range(parts):
-        own = phrases.filter(F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)) == part).toArrow()
-        trie = PhraseTrie(own["lang"].to_pylist(), own["phrase"].to_pylist())
-        ends, trie.ends = trie.ends, None
-        shared = spark.sparkContext.broadcast(trie)
+        own = phrases.filter(F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)) == part).select("lang", "phrase")
+        shared = spark.sparkContext.broadcast(PhraseTrie(*(c.combine_chunks() for c in own.toArrow().columns)))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trie = shared.value
             totals = np.zeros(len(trie.check), np.int64)
             held: list[np.ndarray] = []
             for batch in pieces(batches):
-                roots = np.array([trie.roots.get(lang, 0) for lang in batch.column("lang").to_pylist()], np.int64)
+                roots = trie.roots_of(batch.column("lang"))
                 for low, high in chunks(batch.column("text")):
                     words = Words(batch.column("text").slice(low, high - low))
                     held.extend(trie.reached(words, roots[low + words.rows]))
@@ -254,11 +269,18 @@ def count_phrases(docs: DataFrame, phrases: DataFrame, folder: str, trie_phrases
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[some])], names=["state", "f"])
 
         sums = docs.select("lang", "text").mapInArrow(count, "state long, f long").groupBy("state").agg(F.sum("f").alias("f")).toArrow()
-        totals = np.zeros(len(trie.check), np.int64)
-        totals[sums["state"].to_numpy()] = sums["f"].to_numpy()
+        totals = spark.sparkContext.broadcast((sums["state"].to_numpy(), sums["f"].to_numpy()))
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            by_state = np.zeros(len(shared.value.check), np.int64)
+            by_state[totals.value[0]] = totals.value[1]
+            for batch in batches:
+                counts = by_state[shared.value.find(batch.column("lang"), batch.column("phrase"))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts)], names=["lang", "phrase", "f"])
+
+        own.mapInArrow(look_up, "lang string, phrase string, f long").write.parquet(f"{folder}/counts/part={part}")
         shared.destroy()
-        counted = pa.table({"lang": own["lang"], "phrase": own["phrase"], "f": totals[ends]})
-        spark.createDataFrame(counted, "lang string, phrase string, f long").write.parquet(f"{folder}/counts/part={part}")
+        totals.destroy()
     return spark.read.schema("lang string, phrase string, f long").parquet(*(f"{folder}/counts/part={k}" for k in range(parts)))
 
 

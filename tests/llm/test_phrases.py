@@ -56,20 +56,10 @@ def test_the_trie_holds_its_phrases_and_no_others():
     random = np.random.default_rng(5)
     phrases = list({" ".join(f"w{int(random.zipf(1.3)) % 3000}" for _ in range(random.integers(0, 5))) for _ in range(20_000)})
     langs = [f"l{k % 3}" for k in range(len(phrases))]
-    trie = PhraseTrie(langs, phrases)
+    trie = PhraseTrie(pa.array(langs), pa.array(phrases))
     assert len(trie.check) < 8 * len(phrases)
-    codes = {w: int(np.searchsorted(trie.vocabulary, h)) + 1024 for w, h in vocabulary(phrases).items()}
-    states = set()
-    for lang, phrase, end in zip(langs, phrases, trie.ends.tolist()):
-        state = np.array([trie.roots[lang]])
-        for word in phrase.split():
-            state = trie.step(trie.step(state, codes[word] // 1024), codes[word] % 1024)
-        assert state[0] == end
-        states.add(end)
-    assert len(states) == len(phrases)
-
-
-def vocabulary(phrases):
-    from spillway.llm.shingles import word_hashes
-    words = sorted({w for p in phrases for w in p.split()})
-    return dict(zip(words, word_hashes(pa.array(words))[0]))
+    states = trie.find(pa.array(langs), pa.array(phrases))
+    assert len(set(states.tolist()) - {0}) == len(phrases)
+    others = [f"{p} w1" for p in phrases if p.count(" ") == 3] + ["unknown", "w1 unknown"]
+    assert not trie.find(pa.array(["l1"] * len(others)), pa.array(others)).any()
+    assert not trie.find(pa.array(["l9"] * len(phrases)), pa.array(phrases)).any()
