@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.functions.numbers import as_column
@@ -53,14 +53,23 @@ def json_number(c: Column | str, path: str, default: float = 0.0) -> Column:
     )
 
 
+#: Valid JSON only: no single quotes and no bare NaN or Infinity.
+STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that name a key twice as variants; the last value counts.  Such objects are valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON value, with nothing after it.
 
     JSON parsers stop after the first value, so the text is parsed as the only
     element of an array and as a field that another one follows.  Keys may repeat.
     """
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
-    closed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "struct<end:int>").getField("end") == 1
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_OPTIONS)) == 1
+    closed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "struct<end:int>", STRICT_OPTIONS).getField("end") == 1
     return F.coalesce(alone & closed, F.lit(False))
 
 

@@ -40,6 +40,20 @@ def to_long_trunc(c: Column | str) -> Column:
     return F.coalesce(col.try_cast("bigint"), col.try_cast("decimal(38,6)").try_cast("bigint"))
 
 
+def exact_value(c: Column | str, spark_type: str) -> Column:
+    """Text -> ``spark_type`` for text written in the plain form of its type alone; NULL for any other.
+
+    Numbers are an optional minus, digits and, unless whole, a point with more digits; they are rounded half up to a
+    decimal's scale.  Dates are yyyy-MM-dd.  Nothing is trimmed.
+    """
+    t, col = spark_type.lower(), as_column(c)
+    if t == "string":
+        return col
+    form = (r"^\d{4}-\d{2}-\d{2}\z" if t == "date"
+            else r"^-?\d+\z" if t in ("tinyint", "smallint", "int", "bigint") else r"^-?\d+(?:\.\d+)?\z")
+    return F.when(col.rlike(form), col.try_cast(t))
+
+
 def to_type(c: Column | str, spark_type: str) -> Column:
     """Convert text to ``spark_type`` with the lenient rules above."""
     t = spark_type.lower()

@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spillway.functions.numbers import to_double
+from spillway.functions.numbers import exact_value, numeric_text, to_double
 from spillway.sinks.tables import TableSpec
 
 COLUMN_COUNT = "column_count"
@@ -43,7 +43,7 @@ def _field_check(f: Column, spark_type: str, max_length: int | None) -> tuple[Co
         v = f.try_cast(t)
         return v, F.when(present & v.isNull(), F.lit(NOT_A_NUMBER))
     if t in ("double", "float"):
-        v = f.try_cast(t)
+        v = numeric_text(f).try_cast(t)
         return v, F.when(present & v.isNull(), F.lit(NOT_A_NUMBER))
     bounds = _decimal_bounds(t)
     if bounds:
@@ -87,3 +87,18 @@ def conform_types(df: DataFrame, fields: str, spec: TableSpec, keep: list[str])
         reasons.append(r)
     reason = F.coalesce(*reasons)
     return df.select(*keep, F.col(fields), *values, reason.alias("reason"))
+
+
+def exact_rows(df: DataFrame, fields: str, spec: TableSpec, keep: list[str]) -> DataFrame:
+    """Rows whose text array ``fields`` holds exactly the values of ``spec``'s columns after ``keep``, typed.
+
+    Every field must be null or written in the plain form of its type (see
+    :func:`spillway.functions.numbers.exact_value`); rows with any other are left out.
+    """
+    columns = [c for c in spec.columns if c.name not in keep]
+    texts = [F.try_element_at(F.col(fields), F.lit(i + 1)) for i in range(len(columns))]
+    typed = df.filter(F.size(fields) == len(columns)).select(
+        *keep, *[exact_value(text, c.type).alias(c.name) for text, c in zip(texts, columns)],
+        F.forall(F.array(*[text.isNull() | exact_value(text, c.type).isNotNull() for text, c in zip(texts, columns) if c.type != "string"]),
+                 lambda fits: fits).alias("_fits"))
+    return typed.filter("_fits").drop("_fits")

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from spillway.operators.analytics import approx_distinct, key_violations, ratio
 from spillway.operators.sample import preview
+from spillway.operators.upsert import change_history
 from spillway.operators.validate import conform_types
 from spillway.session import read_table, run_dir, work_dir
 from spillway.sinks.tables import Column, TableSpec, append_to_table, create_table
-from spillway.sources.stage import split_fields, stage_list
+from spillway.sources.stage import FileFormat, data_lines, split_fields, stage_list
 
 # The marketing table as declared in the warehouse.
 MARKETING_TABLE = TableSpec(
@@ -47,10 +48,10 @@ TABLE_COLUMNS = [c.name for c in MARKETING_TABLE.columns]
 LINE_KEY = ["file_path", "line_no"]
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every data line (line 1 of each file is the header) with typed values and ``reason``."""
-    data = lines.filter(F.col("line_no") > 1).select(
-        "file_path", "file_arrived_at", "line_no", "line", split_fields(F.col("line")).alias("fields"))
+def classify_lines(lines: DataFrame, file_format: FileFormat = FileFormat()) -> DataFrame:
+    """Every data line of the stage files with typed values and ``reason``."""
+    data = data_lines(lines, ["file_path"], file_format).select(
+        "file_path", "file_arrived_at", "line_no", "line", split_fields(F.col("line"), file_format).alias("fields"))
     return conform_types(data, "fields", MARKETING_TABLE, keep=["file_path", "file_arrived_at", "line_no", "line"])
 
 
@@ -130,6 +131,15 @@ def distinct_ads_approx(loaded: DataFrame) -> DataFrame:
     return approx_distinct(loaded, ["xyz_campaign_id"], "ad_id", "distinct_ads")
 
 
+def ad_history(lines: DataFrame) -> DataFrame:
+    """Every version of each loaded ad, with the period in which it was current.
+
+    The warehouse doesn't enforce the table's primary key; the current versions hold each ``ad_id`` once.
+    """
+    loaded = classify_lines(lines).filter(F.col("reason").isNull())
+    return change_history(loaded, MARKETING_TABLE.primary_key, TABLE_COLUMNS[1:], "file_arrived_at", LINE_KEY)
+
+
 def run_stage_load(lines: DataFrame, out_dir: str) -> DataFrame:
     """Load the stage into ``store_superstore.marketingdata`` and write rejects.
 
@@ -272,3 +282,8 @@ def auto_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day and outcome (loaded or a reject reason): files and lines."""
     return ingest_daily_monitor(_lines(spark, data_dir))
+
+
+def ad_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each ad in the marketing table, with its period."""
+    return ad_history(_lines(spark, data_dir))

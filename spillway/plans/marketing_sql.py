@@ -110,3 +110,16 @@ SELECT CAST(file_arrived_at AS DATE) AS day, COALESCE(reason, 'loaded') AS outco
   count(DISTINCT file_path) AS files, count(*) AS lines
 FROM ({CLASSIFIED_SQL}) GROUP BY 1, 2
 """
+
+# Versions of each ad, with their periods.
+_AD_STATE = ("{a: xyz_campaign_id, b: fb_campaign_id, c: age, d: gender, e: interest, f: Impressions, g: Clicks, h: Spent,"
+             " i: Total_Conversion, j: Approved_Conversion}")
+AD_HISTORY_SQL = f"""
+WITH loaded AS (SELECT *, {_AD_STATE}::VARCHAR AS state FROM ({CLASSIFIED_SQL}) WHERE reason IS NULL),
+compared AS (SELECT *, LAG(state) OVER (PARTITION BY ad_id ORDER BY file_arrived_at, file_path, line_no) AS previous FROM loaded),
+versions AS (SELECT * FROM compared WHERE previous IS DISTINCT FROM state)
+SELECT ad_id, ROW_NUMBER() OVER w AS version, xyz_campaign_id, fb_campaign_id, age, gender, interest, Impressions, Clicks, Spent,
+       Total_Conversion, Approved_Conversion, file_arrived_at AS valid_from, LEAD(file_arrived_at) OVER w AS valid_to,
+       LEAD(1) OVER w IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY ad_id ORDER BY file_arrived_at, file_path, line_no)
+"""

@@ -42,3 +42,20 @@ SELECT *, strftime(order_date, '%Y-%m') AS order_month FROM legacy_orders
 ROUND_TRIP_SQL = """
 SELECT * FROM legacy_orders
 """
+
+# The copy after merging the source rows changed since the last import.
+INCREMENTAL_IMPORT_SQL = """
+WITH changes AS (SELECT * FROM legacy_orders WHERE updated_at >= TIMESTAMP '2025-06-01 00:00:00')
+SELECT * FROM migrated_orders WHERE order_line_id NOT IN (SELECT order_line_id FROM changes)
+UNION ALL SELECT * FROM changes
+"""
+
+# Pairs of sub-categories in one order, and their lift.
+BASKET_PAIRS_SQL = """
+WITH held AS (SELECT DISTINCT order_id, sub_category AS s FROM legacy_orders),
+n AS (SELECT COUNT(DISTINCT order_id) AS n FROM legacy_orders),
+alone AS (SELECT s, COUNT(*) AS orders FROM held GROUP BY s),
+pairs AS (SELECT x.s AS a, y.s AS b, COUNT(*) AS orders FROM held x JOIN held y ON x.order_id = y.order_id AND x.s < y.s GROUP BY ALL)
+SELECT a AS sub_category_a, b AS sub_category_b, pairs.orders, pairs.orders * n::DOUBLE / (x.orders * y.orders) AS lift
+FROM pairs JOIN alone x ON a = x.s JOIN alone y ON b = y.s, n
+"""

@@ -228,3 +228,29 @@ WITH l AS (
 )
 SELECT bucket, object_key, line_no, issues FROM i WHERE len(issues) > 0
 """
+
+_EXACT = {
+    "OrderDate": ("DATE", r"\d{4}-\d{2}-\d{2}"), "ShipDate": ("DATE", r"\d{4}-\d{2}-\d{2}"), "Quantity": ("INTEGER", r"-?\d+"),
+    "Discount": ("DECIMAL(4,2)", r"-?\d+(\.\d+)?"), "Profit": ("DECIMAL(12,2)", r"-?\d+(\.\d+)?"), "Sales": ("DECIMAL(12,2)", r"-?\d+(\.\d+)?"),
+}
+
+
+def _exact(i: int, field: str) -> str:
+    text = f"NULLIF(v[{i}], '')"
+    if field not in _EXACT:
+        return text
+    spark_type, form = _EXACT[field]
+    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN TRY_CAST({text} AS {spark_type}) END"
+
+
+_EXACT_COLUMNS = ", ".join(f"{_exact(i, f)} AS {f}" for i, f in enumerate(ORDER_FIELDS, 1))
+_ALL_FIT = " AND ".join(f"(NULLIF(v[{i}], '') IS NULL OR ({_exact(i, f)}) IS NOT NULL)" for i, f in enumerate(ORDER_FIELDS, 1) if f in _EXACT)
+
+# Lines of the files with the standard header that fit the typed order table.
+STAGE_COPY_SQL = f"""
+WITH l AS ({_LINES})
+SELECT bucket, object_key, line_no, {_EXACT_COLUMNS}
+FROM (SELECT *, string_split(text, chr(9)) AS v FROM l WHERE line_no > 1)
+WHERE len(v) = {len(ORDER_FIELDS)} AND {_ALL_FIT}
+  AND (bucket, object_key) IN (SELECT (bucket, object_key) FROM l WHERE line_no = 1 AND text = '{_STANDARD}')
+"""

@@ -18,8 +18,9 @@ tenth of all ticks adds one partial row per task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spillway.functions.json import is_json_object, variant_kind
 from spillway.functions.temporal import parse_micros_ntz, seconds_between
@@ -28,9 +29,11 @@ from spillway.operators.analytics import approx_quantiles
 from spillway.operators.reconcile import JSON_OPTIONS
 from spillway.operators.sample import sample_n
 from spillway.operators.upsert import latest_per_key
-from spillway.session import path_exists, read_table, run_dir
+from spillway.session import job_dir, path_exists, read_table, run_dir
+from spillway.sinks.files import write_version
+from spillway.streaming.live import current_result, live_query
 from spillway.streaming.runner import run_to_end
-from spillway.streaming.sources import table_stream
+from spillway.streaming.sources import subscribe, table_stream
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 ARCHIVE_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp_ntz, payload string"
@@ -62,15 +65,19 @@ def reject_rows(messages: DataFrame) -> DataFrame:
                     F.lit("invalid_json").alias("reason")))
 
 
+TICK_FIELDS = ["symbol", "company", "price", "volume", "side", "exchange", "trade_time"]
+
+
 def _typed(v: Column, key: str, kinds: list[str], spark_type: str) -> Column:
-    field = F.try_variant_get(v, f"$.{key}", "variant")
+    field = v.getField(key)
     return F.when(variant_kind(field).isin(kinds), F.try_variant_get(field, "$", spark_type))
 
 
 def decode_ticks(archive: DataFrame) -> DataFrame:
     """Typed trades from archived payloads; a missing key, JSON null or wrong type gives NULL."""
-    v = F.try_parse_json(F.col("payload"))
-    return archive.select(
+    v = F.col("_fields")
+    fields = F.from_json("payload", ", ".join(f"{name} variant" for name in TICK_FIELDS))  # takes repeated keys too
+    return archive.select(*MESSAGE_KEY, "timestamp", fields.alias("_fields")).select(
         *MESSAGE_KEY, F.col("timestamp").alias("broker_time"),
         _typed(v, "symbol", ["STRING"], "string").alias("symbol"),
         _typed(v, "company", ["STRING"], "string").alias("company"),
@@ -140,6 +147,20 @@ def minute_bars(decoded: DataFrame) -> DataFrame:
                  F.sum("volume").alias("volume")))
 
 
+def daily_volatility(decoded: DataFrame, days: int = 20) -> DataFrame:
+    """Close, return and volatility over the last ``days`` trading days per symbol and day of trade time.
+
+    Ticks are reduced to one row a day before any window, so a symbol with most trades has a short series too.
+    """
+    daily = (decoded.filter("symbol is not null and trade_time is not null and price is not null")
+             .groupBy("symbol", F.to_date("trade_time").alias("day"))
+             .agg(F.max_by("price", F.struct("trade_time", "partition", "offset")).alias("close")))
+    series = Window.partitionBy("symbol").orderBy("day")
+    change = F.try_divide(F.col("close"), F.lag("close").over(series)) - 1
+    return daily.withColumn("daily_return", change).withColumn(
+        f"volatility_{days}d", F.stddev_samp("daily_return").over(series.rowsBetween(1 - days, 0)))
+
+
 def price_quantiles(decoded: DataFrame) -> DataFrame:
     """Exact trade count and approximate median and 95th percentile price per symbol."""
     rows = decoded.filter(F.col("symbol").isNotNull() & F.col("price").isNotNull())
@@ -174,18 +195,27 @@ def publish_rows(df: DataFrame, topic: str, id_column: str | None = None) -> Dat
 def write_to_topic(messages: DataFrame, topic_path: str, partitions: int = 6) -> None:
     """Append messages (``key``, ``value``, ``topic``) to a topic kept as a Parquet folder.
 
-    Each gets one of ``partitions`` partitions, an offset there that is larger
-    than all earlier ones (offsets may leave gaps), and the time of appending,
+    Each gets one of ``partitions`` partitions, the next offset there, from 0 on without gaps, and the time of appending,
     so the folder reads like a topic.  One writer at a time may append.
+
+    Messages are written down first, since a place is only fixed once it is known how many come before
+    it: every task deals its messages out in turn, so their counts by task are enough.
     """
     spark = messages.sparkSession
-    last = None
+    staged = write_version(messages.select("key", F.col("value").cast("binary").alias("value"), "topic",
+                                           F.monotonically_increasing_id().alias("_n")), f"{topic_path.rstrip('/')}-outbox")
+    turn = F.col("_n").bitwiseAND((1 << 33) - 1)
+    placed = spark.read.parquet(staged).select(
+        "*", F.shiftright("_n", 33).alias("_task"), F.pmod(turn, F.lit(partitions)).cast("int").alias("partition"),
+        F.floor(turn / partitions).alias("_place"))
+    counts = placed.groupBy("partition", "_task").agg(F.count("*").alias("n"))
     if path_exists(spark, topic_path):
-        last = spark.read.parquet(topic_path).agg(F.max("offset")).first()[0]
-    (messages.select("key", F.col("value").cast("binary").alias("value"), "topic",
-                     F.monotonically_increasing_id().alias("_n"))
-     .select("key", "value", "topic", F.pmod("_n", F.lit(partitions)).cast("int").alias("partition"),
-             (F.col("_n") + F.lit(0 if last is None else last + 1)).alias("offset"),
+        earlier = spark.read.parquet(topic_path).groupBy("partition").agg((F.max("offset") + 1).alias("n"))
+        counts = counts.union(earlier.select("partition", F.lit(-1).cast("long"), "n"))
+    before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("partition", "_task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+    (placed.join(starts, ["partition", "_task"])
+     .select("key", "value", "topic", "partition", (F.col("_start") + F.col("_place")).alias("offset"),
              F.current_timestamp().cast("timestamp_ntz").alias("timestamp"))
      .write.mode("append").parquet(topic_path))
 
@@ -235,6 +265,17 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(archive_path).drop("batch_id"))
 
 
+def land_topic(stream: DataFrame, schema: StructType, out_path: str, checkpoint: str) -> None:
+    """Land a topic of JSON rows as a typed table, each message once, resuming from ``checkpoint``.
+
+    ``schema`` gives the fields of the messages, as :func:`publish_rows` writes them; the table adds ``partition`` and
+    ``offset``.  A batch that is repeated after a stop replaces its own rows.
+    """
+    row = F.from_json(F.col("value").cast("string"), schema, JSON_OPTIONS)
+    rows = stream.select(row.alias("row"), "partition", "offset").select("row.*", "partition", "offset")
+    run_to_end(rows, _append_batch(out_path), checkpoint)
+
+
 def live_stats_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Keep per-symbol statistics current; each micro-batch writes the updated symbols.
 
@@ -276,7 +317,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the tick topic from its earliest offset; returns the archive's content."""
-    out = run_dir(spark, "ticks-archive")
+    out = job_dir(spark, "ticks-archive", data_dir)
     archive_stream(table_stream(spark, data_dir, "quote_messages"), f"{out}/archive", f"{out}/rejects",
                    f"{out}/checkpoint")
     return read_archive(spark, f"{out}/archive")
@@ -304,18 +345,42 @@ def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol statistics maintained by a streaming query over the topic."""
-    out = run_dir(spark, "ticks-stats")
+    out = job_dir(spark, "ticks-stats", data_dir)
     live_stats_stream(table_stream(spark, data_dir, "quote_messages"), f"{out}/stats", f"{out}/checkpoint")
     return current_rows(spark, f"{out}/stats", ["symbol"])
 
 
 def minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars maintained by a streaming query over the topic."""
-    out = run_dir(spark, "ticks-bars")
+    out = job_dir(spark, "ticks-bars", data_dir)
     minute_bars_stream(table_stream(spark, data_dir, "quote_messages"), f"{out}/bars", f"{out}/checkpoint")
     return current_rows(spark, f"{out}/bars", ["symbol", "minute"])
 
 
+def daily_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closing price, return and 20-day volatility per symbol."""
+    return daily_volatility(ticks(_messages(spark, data_dir)))
+
+
+#: What the registered live query asks of ``trades``.
+TURNOVER_SQL = """
+SELECT exchange, side, COUNT(*) AS trades, SUM(volume) AS volume, SUM(price * volume) AS turnover
+FROM trades GROUP BY exchange, side
+"""
+
+
+def live_sql(stream: DataFrame, sql: str, out_path: str, checkpoint: str) -> None:
+    """Keep the result of ``sql`` over ``trades``, the decoded ticks of a message stream, current below ``out_path``."""
+    live_query(decode_ticks(archive_rows(stream.dropDuplicates(MESSAGE_KEY))), "trades", sql, out_path, checkpoint)
+
+
+def live_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades, volume and turnover per exchange and side, kept current by a streaming query."""
+    out = job_dir(spark, "ticks-live-sql", data_dir)
+    live_sql(table_stream(spark, data_dir, "quote_messages"), TURNOVER_SQL, f"{out}/result", f"{out}/checkpoint")
+    return current_result(spark, f"{out}/result")
+
+
 def price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile price per symbol."""
     return price_quantiles(ticks(_messages(spark, data_dir)))
@@ -336,3 +401,12 @@ def publish_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = publish_rows(read_table(spark, data_dir, "legacy_orders"), "orders-feed", id_column="order_line_id")
     write_to_topic(messages, f"{run_dir(spark, 'orders-feed')}/topic")
     return messages
+
+
+def orders_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every legacy order row to a new topic, land the topic's messages as a typed table and return that."""
+    orders = read_table(spark, data_dir, "legacy_orders")
+    out = run_dir(spark, "orders-relay")
+    write_to_topic(publish_rows(orders, "orders-relay"), f"{out}/topic")
+    land_topic(subscribe(spark, f"{out}/topic"), orders.schema, f"{out}/landed", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/landed").select(*orders.columns, "partition", "offset")

@@ -108,3 +108,19 @@ PUBLISH_ORDERS_SQL = f"""
 SELECT order_line_id, 'orders-feed' AS topic, CAST(NULL AS BLOB) AS key, '{{' || {_ORDER_JSON} || '}}' AS value
 FROM legacy_orders
 """
+
+# Trades, volume and turnover per exchange and side.
+TURNOVER_SQL = f"""
+SELECT exchange, side, COUNT(*) AS trades, SUM(volume) AS volume, SUM(price * volume) AS turnover FROM ({DECODE_SQL}) GROUP BY ALL
+"""
+
+# Daily close, return and volatility per symbol.
+DAILY_VOLATILITY_SQL = f"""
+WITH daily AS (
+  SELECT symbol, CAST(trade_time AS DATE) AS day, arg_max(price, (trade_time, partition, "offset")) AS close
+  FROM ({DECODE_SQL}) WHERE symbol IS NOT NULL AND trade_time IS NOT NULL AND price IS NOT NULL GROUP BY ALL
+), returns AS (
+  SELECT *, close / NULLIF(LAG(close) OVER (PARTITION BY symbol ORDER BY day), 0) - 1 AS daily_return FROM daily
+)
+SELECT *, stddev_samp(daily_return) OVER (PARTITION BY symbol ORDER BY day ROWS 19 PRECEDING) AS volatility_20d FROM returns
+"""

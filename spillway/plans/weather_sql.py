@@ -146,3 +146,17 @@ SELECT city_id, dt, count(*) AS forecasts, max(temp) - min(temp) AS temp_spread,
   count(DISTINCT rain_volume_3h) >= 2 AS rain_changed
 FROM f GROUP BY ALL
 """
+
+# Errors of earlier temperature forecasts per city and days ahead.
+FORECAST_SKILL_SQL = f"""
+WITH f AS (
+  SELECT t.city_id, t.dt, t.temp, t.response_id, t.record_index, r.requested_at
+  FROM ({FORECAST_TABLE_SQL}) t JOIN forecast_responses r USING (response_id) WHERE t.dt IS NOT NULL AND t.temp IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER w AS place, first_value(temp) OVER w AS last_temp
+  FROM f WINDOW w AS (PARTITION BY city_id, dt ORDER BY requested_at DESC, response_id DESC, record_index DESC)
+)
+SELECT city_id, CAST(floor((dt - epoch(requested_at)) / 86400) AS INTEGER) AS lead_days, count(*) AS forecasts,
+  avg(abs(temp - last_temp)) AS mean_error, max(abs(temp - last_temp)) AS max_error
+FROM ranked WHERE place > 1 GROUP BY ALL
+"""

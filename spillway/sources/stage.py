@@ -26,13 +26,13 @@ from spillway.functions.text import utf8_bytes
 
 @dataclass(frozen=True)
 class FileFormat:
-    """How stage files are written."""
+    """How stage files are written; compression follows from a file's extension (.gz)."""
 
     delimiter: str = ","
-    skip_header: int = 1
-    enclosed_by: str = '"'
-    escape_unenclosed: str = "\\"
-    compression: str = "auto"  # by file extension (.gz)
+    skip_header: int = 1  # lines before the data
+    enclosed_by: str | None = '"'
+    escape_unenclosed: str | None = "\\"
+    header: tuple[str, ...] | None = None  # fields that line 1 must name; files with other ones don't have this format
 
 
 @dataclass(frozen=True)
@@ -56,18 +56,35 @@ def split_fields(line: Column, file_format: FileFormat = FileFormat()) -> Column
     which an escape makes the next one literal.  Repetitions never give back
     what they took, so fields may have any length.
     """
-    end, quote, escape = map(_literal, (file_format.delimiter, file_format.enclosed_by, file_format.escape_unenclosed))
-    quoted = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
-    field = f"\\G({quoted}|[^{end}{escape}]*+(?:{escape}.[^{end}{escape}]*+)*+){end}"
+    end = _literal(file_format.delimiter)
+    quote, escape = (c and _literal(c) for c in (file_format.enclosed_by, file_format.escape_unenclosed))
+    if not quote and not escape:
+        return F.transform(F.split(line, end, -1), lambda f: F.nullif(f, F.lit("")))
+    quoted = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}" if quote else None
+    plain = f"[^{end}{escape}]*+(?:{escape}.[^{end}{escape}]*+)*+" if escape else f"[^{end}]*+"
+    field = f"\\G({'|'.join(filter(None, (quoted, plain)))}){end}"
     raw = F.regexp_extract_all(F.concat(line, F.lit(file_format.delimiter)), F.lit(field), 1)
     return F.transform(raw, lambda f: _unquote(f, quoted, escape, file_format.enclosed_by))
 
 
-def _unquote(f: Column, quoted_form: str, escape: str, quote: str) -> Column:
-    quoted = f.rlike(f"^{quoted_form}$")
-    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit(quote * 2), F.lit(quote))
-    unescaped = F.regexp_replace(f, F.lit(f"{escape}(.)"), F.lit("$1"))
-    return F.when(f == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(unescaped)
+def _unquote(f: Column, quoted_form: str | None, escape: str | None, quote: str | None) -> Column:
+    value = F.when(f == "", F.lit(None).cast("string"))
+    if quoted_form:
+        inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit(quote * 2), F.lit(quote))
+        value = value.when(f.rlike(f"^{quoted_form}$"), inner)
+    return value.otherwise(F.regexp_replace(f, F.lit(f"{escape}(.)"), F.lit("$1")) if escape else f)
+
+
+def data_lines(lines: DataFrame, file_key: list[str], file_format: FileFormat) -> DataFrame:
+    """The data of numbered ``lines(line_no, line)``: what follows the header, in files that name the format's fields.
+
+    Files are told apart by ``file_key``.  The side that names the matching files has one row a file.
+    """
+    data = lines.filter(F.col("line_no") > file_format.skip_header)
+    if file_format.header is None:
+        return data
+    fitting = lines.filter((F.col("line_no") == 1) & (F.col("line") == file_format.delimiter.join(file_format.header)))
+    return data.join(fitting.select(*file_key).distinct(), file_key, "left_semi")
 
 
 def read_stage_lines(spark: SparkSession, stage: Stage) -> DataFrame:

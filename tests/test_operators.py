@@ -45,7 +45,7 @@ def test_live_query_keeps_result_current(spark, tmp_path):
     stream = file_stream(spark, str(src), schema, max_files_per_trigger=1)
     live_query(stream, "events", "SELECT k, SUM(v) AS total, COUNT(*) AS n FROM events GROUP BY k",
                str(tmp_path / "out"), str(tmp_path / "cp"))
-    got = {r.k: (r.total, r.n) for r in current_result(spark, str(tmp_path / "out"), ["k"]).collect()}
+    got = {r.k: (r.total, r.n) for r in current_result(spark, str(tmp_path / "out")).collect()}
     assert got == {"a": (6, 2), "b": (2, 1)}
 
 

@@ -151,5 +151,7 @@ def test_published_messages_can_all_be_consumed(spark, tmp_path):
         ticker.write_to_topic(ticker.publish_rows(rows, "numbers"), f"{tmp_path}/topic")
     topic = spark.read.parquet(f"{tmp_path}/topic")
     assert ticker.distinct_messages(topic).count() == 200
-    first, second = (topic.filter(f"get_json_object(cast(value AS string), '$.id') {side} 100") for side in ("<", ">="))
-    assert first.agg({"offset": "max"}).first()[0] < second.agg({"offset": "min"}).first()[0]
+    assert {(r.first_offset, r.gaps) for r in ticker.offset_audit(topic).collect()} == {(0, 0)}
+    turns = topic.groupBy("partition").agg(*(F.expr(f"{f}(offset) filter (where get_json_object(cast(value AS string), '$.id') {side} 100)").alias(f)
+                                             for f, side in (("max", "<"), ("min", ">=")))).collect()
+    assert len(turns) == 6 and all(r["max"] + 1 == r["min"] for r in turns)
