@@ -127,9 +127,12 @@ def candidates(docs: DataFrame, folder: str, longest: int = LONGEST, least: int
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["key", "lang", "phrase"])
 
+    # every task spells a phrase once, so they are made distinct before they meet the keys
+    (docs.select("lang", "text").mapInArrow(texts_of, "key long, lang string, phrase string").distinct()
+     .write.parquet(f"{folder}/spelled"))
     keys = spark.read.parquet(f"{folder}/frequent").select(F.explode("keys").alias("key"))
-    (docs.select("lang", "text").mapInArrow(texts_of, "key long, lang string, phrase string")
-     .join(keys, "key", "left_semi").select("lang", "phrase").distinct().write.parquet(f"{folder}/candidates"))
+    (spark.read.parquet(f"{folder}/spelled").join(keys, "key", "left_semi").select("lang", "phrase")
+     .write.parquet(f"{folder}/candidates"))
     shared.destroy()
     return spark.read.parquet(f"{folder}/candidates")
 
