@@ -7,7 +7,8 @@ neither end its turn nor start another, and reading it back restores it.
 
 A long conversation is spread over several windows, each a training text of its
 own.  Prefix sums of the turns' tokens decide where windows begin, always at a
-turn.  Every window repeats the opening system turn and a little of the
+turn: often enough that even the longest turn still fits behind them, while a turn of more than half a window
+gets one to itself.  Every window repeats the opening system turn and a little of the
 conversation before it; the loss mask covers assistant texts only, and leaves
 out repeated ones, so each is learned once.
 
@@ -47,8 +48,8 @@ def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS,
 
     Returns ``conv_id, window, text, loss_spans, repeated``: the formatted text,
     the character ranges (end exclusive) that carry loss, and how many of the
-    first turns are repeated from before.  Turns are never cut: one that takes
-    more than half of a window's room may exceed the window.
+    first turns are repeated from before.  Turns are never cut: one that is
+    longer than a window without history and system turn exceeds its window, and no other does.
 
     ``tokens`` names a column with exact token counts; without it they are
     estimated.  Turns are ordered by number, then role, then text, nulls first;
@@ -59,24 +60,30 @@ def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS,
     count = F.coalesce(F.col(tokens), F.lit(0)) if tokens else estimated_tokens(F.coalesce("text", F.lit("")))
     whole = Window.partitionBy("conv_id")
     ordered = whole.orderBy("turn", "role", "text")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     turns = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                           F.coalesce("text", F.lit("")).alias("text"), (count + MARK_TOKENS).cast("long").alias("size"))
              .withColumn("place", F.row_number().over(ordered))
              .withColumn("opening", (F.col("place") == 1) & (F.col("role") == "system"))
              .withColumn("own", F.when(F.col("opening"), 0).otherwise(F.col("size")))
-             .withColumn("before", F.sum("own").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("own"))
+             .withColumn("before", F.sum("own").over(so_far) - F.col("own"))
              .withColumn("total", F.sum("own").over(whole))
              .withColumn("reserved", F.sum(F.col("size") - F.col("own")).over(whole)))
-    # new turns start within half of the room, so that the last of them still fits
-    room = F.greatest(F.lit(1), F.floor((F.lit(window_tokens - history_tokens) - F.col("reserved")) / 2))
-    window = lambda before: F.floor(before / room)
-    turns = (turns.withColumn("window", window(F.col("before")))
-             .withColumn("after", F.max(F.col("before") + F.col("own")).over(Window.partitionBy("conv_id", "window"))))
+    long, end = F.col("own") > F.col("room") / 2, F.col("before") + F.col("own")
+    turns = (turns.withColumn("room", F.greatest(F.lit(1), F.lit(window_tokens - history_tokens) - F.col("reserved")))
+             .withColumn("long", long)
+             .withColumn("since", F.coalesce(F.max(F.when(long, end)).over(so_far), F.lit(0)))
+             .withColumn("longest", F.coalesce(F.max(F.when(~long, F.col("own"))).over(whole), F.lit(0)))
+             .withColumn("stretch", F.floor((F.col("before") - F.col("since")) / F.greatest(F.lit(1), F.col("room") - F.col("longest")))))
+    # a conversation that fits into one window is never parted
+    opens = (F.col("total") + F.col("reserved") > window_tokens) & (F.col("before") > 0) & (
+        F.col("long") | F.lag("long").over(ordered) | (F.col("stretch") != F.lag("stretch").over(ordered)))
+    turns = (turns.withColumn("opens", opens.cast("int")).withColumn("window", F.sum("opens").over(so_far))
+             .withColumn("after", F.max(end).over(Window.partitionBy("conv_id", "window"))))
     recent = ~F.col("opening") & (F.col("after") < F.col("total")) & \
         (F.col("after") - F.col("before") <= history_tokens)
-    uses = F.when(recent, F.array(F.struct("window", F.lit(False).alias("repeated")),
-                                  F.struct(window(F.col("after")).alias("window"), F.lit(True).alias("repeated")))) \
-        .otherwise(F.array(F.struct("window", F.lit(False).alias("repeated"))))
+    once = F.struct("window", F.lit(False).alias("repeated"))
+    uses = F.when(recent, F.array(once, F.struct((F.col("window") + 1).alias("window"), F.lit(True).alias("repeated")))).otherwise(F.array(once))
     turn = F.struct("place", F.col("use.repeated").alias("repeated"), "opening",
                     ((F.col("role") == "assistant") & ~F.col("use.repeated")).alias("target"),
                     F.concat(F.lit("<s>"), escape(F.col("role")), F.lit("\n")).alias("head"),

@@ -9,6 +9,8 @@ A paraphrase scores low, as each replaced word also costs a point, and so does a
 quote of a part.  Neither happens by chance, so a lower share is enough where
 the score is that of several words, and a long passage is enough by itself.
 Seeds also come with a gap of one word, for texts where every third word was replaced.
+Items of fewer words than a seed are found where they stand whole.  In scripts written without blanks,
+each character counts as a word.
 
 Documents are read where they lie and never shuffled.  Test items travel to them
 in blocks of bounded size, one pass over the documents for each block.
@@ -52,11 +54,14 @@ class Items:
 
     def __init__(self, rows: list[tuple[int, str]], word_shares: dict[int, float]):
         self.ids = [item for item, _ in rows]
-        words, bounds, _, _ = word_hashes(pa.array([text for _, text in rows], pa.string()), PUNCTUATION)
+        words, bounds, _, _ = word_hashes(pa.array([text for _, text in rows], pa.string()), PUNCTUATION, characters=True)
         self.words = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words and hash, the items without seeds
         seeds, owners, places = [], [], []
         for k, own in enumerate(self.words):
-            chance = np.log([word_shares.get(w, 0) or 1e-12 for w in own.tolist()] or [0.0])
+            if 0 < len(own) < SEED_WORDS:
+                self.short.setdefault(len(own), {}).setdefault(int(run_hashes(own, len(own))[0]), []).append(k)
+            chance = np.log([word_shares.get(w, 0) or 1e-12 for w in own.tolist()] or [1.0])
             for runs, counted in zip(_seeds(own), (np.ones(SEED_WORDS), np.insert(np.ones(SEED_WORDS), SEED_WORDS // 2, 0))):
                 total = np.convolve(chance, counted, "valid")[:len(runs)] if len(runs) else np.zeros(0)
                 rare = np.flatnonzero(total <= np.log(COMMON_SHARE))
@@ -71,6 +76,11 @@ class Items:
 
     def matches(self, words: np.ndarray, least_score: float) -> Iterator[tuple[int, float, int, int]]:
         """The best alignment with each item in a document: item id, score, first word, last word."""
+        for size, items in self.short.items():
+            runs = run_hashes(words, size)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            for run, first in zip(*(x.tolist() for x in np.unique(runs[at], return_index=True))):
+                yield from ((self.ids[k], 1.0, int(at[first]), int(at[first]) + size - 1) for k in items[run])
         shapes = _seeds(words)
         runs, begin = np.concatenate(shapes), len(shapes[0])
         low = np.searchsorted(self.seeds, runs, "left")
@@ -126,7 +136,7 @@ def _word_shares(docs: DataFrame, wanted: np.ndarray) -> dict[int, float]:
         totals, n = np.zeros(len(wanted) + 1, np.int64), 0
         for batch in pieces(batches):
             for low, high in chunks(batch.column(0)):
-                words = word_hashes(batch.column(0).slice(low, high - low), PUNCTUATION)[0]
+                words = word_hashes(batch.column(0).slice(low, high - low), PUNCTUATION, characters=True)[0]
                 at = np.minimum(np.searchsorted(wanted, words), len(wanted) - 1)
                 totals += np.bincount(np.where(wanted[at] == words, at, len(wanted)), minlength=len(wanted) + 1)
                 n += len(words)
@@ -153,7 +163,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 def _items(docs: DataFrame, items: DataFrame) -> Iterator[Items]:
     for rows in _blocks(items):
-        words = word_hashes(pa.array([text for _, text in rows], pa.string()), PUNCTUATION)[0]
+        words = word_hashes(pa.array([text for _, text in rows], pa.string()), PUNCTUATION, characters=True)[0]
         if len(words):
             yield Items(rows, _word_shares(docs, np.unique(words)))
 
@@ -166,7 +176,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
     share of ``least_score`` is always enough; for edited copies and long quotes, less is.
     Case and punctuation don't count.  Each pair appears once, with its best
     place; equal documents are all reported.  Null texts hold nothing, and items
-    of fewer than ``SEED_WORDS`` words are not searched.  Further columns are ignored.
+    without words are held by none.  Further columns are ignored.
     """
     def search(block: Items):
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +184,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
                 ids, texts, rows = batch.column(0), batch.column(1), []
                 for low, high in chunks(texts):
                     part = texts.slice(low, high - low)
-                    words, bounds, starts, ends = word_hashes(part, PUNCTUATION)
+                    words, bounds, starts, ends = word_hashes(part, PUNCTUATION, characters=True)
                     offsets = text_offsets(part) - text_offsets(part)[0]
                     for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                         for item, score, first, last in block.matches(words[a:b], least_score):
@@ -201,7 +211,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
             for batch in pieces(batches):
                 texts, keep = batch.column(place), []
                 for low, high in chunks(texts):
-                    words, bounds, _, _ = word_hashes(texts.slice(low, high - low), PUNCTUATION)
+                    words, bounds, _, _ = word_hashes(texts.slice(low, high - low), PUNCTUATION, characters=True)
                     keep += [next(block.matches(words[a:b], least_score), None) is None
                              for a, b in zip(bounds[:-1], bounds[1:])]
                 yield batch.filter(pa.array(keep, pa.bool_()))

@@ -28,6 +28,7 @@ from spillway.session import read_table
 SAMPLE_PAGES = 5_000
 LEAST_PAGES = 5  # a tag seen on fewer labelled pages has the usual weight
 USUAL_TAG, BOUNDARY_TAG = -0.3, -60.0
+INNER_TAG = -0.05  # the most that a tag inside a marked article costs, so that its last items and rows stay
 FURNITURE_SHARE = 0.02
 
 #: Elements that never hold article text.
@@ -149,6 +150,7 @@ def _scan(page: str, model: PageModel, kept: set[int]) -> tuple[str, int, list[t
         opens = kind == "<"
         if article:
             inside = max(0, inside + (1 if opens else -1))
+        nested = inside > (article and opens)  # an article within another one, or in a main element, is a part of it
         skipped = ""
         if opens and name not in _VOID and place not in kept and model.holds_no_article(name, label, bool(inside)):
             skipped, depth = name, 1
@@ -158,7 +160,11 @@ def _scan(page: str, model: PageModel, kept: set[int]) -> tuple[str, int, list[t
             parts.append(" ")
         if skipped and inside and not article:  # what is left out of an article doesn't part it
             continue
-        total += BOUNDARY_TAG if article else model.tags.get(kind + label, USUAL_TAG if name not in INLINE else 0.0)
+        if article and not nested:
+            total += BOUNDARY_TAG
+        else:
+            cost = model.tags.get(kind + label, USUAL_TAG if name not in INLINE else 0.0)
+            total += max(cost, INNER_TAG) if nested else cost
         if total <= 0:
             total, start = 0.0, len(parts)
     return " ".join("".join(parts[best_from:best_to]).split()), outside, dropped
@@ -167,20 +173,30 @@ def _scan(page: str, model: PageModel, kept: set[int]) -> tuple[str, int, list[t
 def train_model(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> PageModel:
     """Learn from those of about ``sample_pages`` of ``pages(page_id, html)``, chosen by a hash of their id, that mark their article.
 
-    A tag weighs the more, the more often it stands outside of articles.
+    A tag weighs the more, the more often it stands outside of articles.  Tags within elements that hold no
+    article text anyway, such as the links of a menu, don't count.
     """
+    plain = PageModel()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags, words = Counter(), Counter()
         for batch in pieces(batches):
             for page in batch.column(0).to_pylist():
                 if not re.search(r"<(article|main)\b", page, re.I):
                     continue
-                inside, opened = 0, []
+                inside, opened, skipped, depth = 0, [], "", 0
                 for kind, name, label in tokens(page):
                     if name in _ARTICLE:
                         inside = max(0, inside + (1 if kind == "<" else -1))
+                        skipped = ""
                     elif name:
-                        tags[kind + label, inside > 0] += 1
+                        if not skipped:
+                            tags[kind + label, inside > 0] += 1
+                            if kind == "<" and name not in _VOID and plain.holds_no_article(name, label, inside > 0):
+                                skipped, depth = name, 1
+                        elif name == skipped:
+                            depth += 1 if kind == "<" else -1
+                            skipped = skipped if depth else ""
                         if kind == "<" and name not in _VOID and " " in label:
                             opened.append((name, label))
                         elif kind == "</" and opened and opened[-1][0] == name:

@@ -130,9 +130,17 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     Returns ``doc_id, text, removed`` for every row: what stays of the text, and
     the removed character ranges (end exclusive), in order and not touching.  A
     copy of an earlier document loses all its text; runs shorter than
-    ``RUN_WORDS`` words never count.  A null text stays null.  Ids must be unique
-    and not null.  Further columns are ignored.
+    ``RUN_WORDS`` words never count.  A null text stays null.  Rows with the same id are documents of
+    their own, and a null id comes after all others.  Further columns are ignored.
     """
+    ids = docs.groupBy("doc_id").count().agg(F.max("count").alias("most"), F.count_if(F.col("doc_id").isNull()).alias("nulls")).first()
+    if ids.nulls or (ids.most or 0) > 1:  # number the rows in the order of their ids
+        order = [F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64("text")]
+        (docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+         .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows"))
+        rows = docs.sparkSession.read.parquet(f"{folder}/rows")
+        found = remove_repeats(rows.select(F.col("row").alias("doc_id"), "text"), f"{folder}/numbered")
+        return found.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row").select("doc_id", "text", "removed")
     place = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

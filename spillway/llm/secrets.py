@@ -4,12 +4,15 @@ Three forms are matched directly: an assignment to a telling name, an access
 key id, and a long hexadecimal string.  Other strings are judged by two
 first-order Markov models over characters, one of random strings and one of
 ordinary identifiers, words and numbers: a string whose likelihood ratio is
-high enough is a secret too.  The models are trained from labelled strings.
+high enough is a secret too.  The models are trained from labelled strings: what the direct forms
+match and made random strings on one side; words, and names and paths composed of them, on the other.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +24,8 @@ from spillway.llm.shingles import pieces
 from spillway.session import read_table
 
 SAMPLE_DOCUMENTS = 20_000
-LEAST_RATIO = 12.0  # in nats
+RANDOM_STRINGS = 20_000
+LEAST_RATIO = 20.0  # in nats
 MASK = "[secret]"
 ASSIGN, ACCESS, HEX, RANDOM = "assign", "access", "hex", "random"
 KINDS = (ASSIGN, ACCESS, HEX, RANDOM)
@@ -32,7 +36,12 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _LETTER, _DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 _WORD = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
-_PRIOR = 0.05
+_LETTERS = re.compile(r"[A-Za-z]{2,}")
+_EVEN = 0.03  # share of an even distribution in each model, so that no pair is impossible
+
+#: What random keys are commonly made of.
+_ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_",
+              string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, "0123456789abcdef")
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -45,11 +54,34 @@ def known_forms(text: str) -> list[Span]:
     return sorted(found)
 
 
+def random_string(source: random.Random) -> str:
+    """A string as keys and tokens look."""
+    return "".join(source.choices(source.choice(_ALPHABETS), k=source.randint(16, 64)))
+
+
+def composed_names(words: list[str], source: random.Random) -> Iterator[str]:
+    """Identifiers, paths and file names made of consecutive ``words``."""
+    at = 0
+    while at < len(words):
+        own = [w.lower() for w in words[at:at + source.randint(2, 5)]]
+        at += len(own)
+        if source.random() < 0.5:
+            number = source.choice((source.randint(0, 9), source.randint(10, 99), source.randint(1990, 2035)))
+            own.insert(source.randint(1, len(own)), f"{source.choice(('', 'v'))}{number}")
+        style = source.randrange(5)
+        if style == 0:
+            yield own[0] + "".join(w.capitalize() for w in own[1:])
+        elif style == 1:
+            yield "_".join(own).upper()
+        else:
+            yield "_-/"[style - 2].join(own)
+
+
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """Strings of ``docs(text)`` with a label: ``string, secret``.
 
     What the direct forms match is secret; words, identifiers and numbers of
-    eight characters or more elsewhere are not.
+    eight characters or more elsewhere are not, nor are names composed of the text's words.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -65,12 +97,25 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
                         strings.append(value[1] if value else text[start:stop])
                         labels.append(True)
                     end = max(end, stop)
+                names = list(composed_names(_LETTERS.findall(text or ""), random.Random(len(text or ""))))
+                strings += names
+                labels += [False] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(strings, pa.string()), pa.array(labels, pa.bool_())],
                                              names=["string", "secret"])
 
     return docs.select("text").mapInArrow(label, "string string, secret boolean")
 
 
+def random_strings(spark: SparkSession, n: int = RANDOM_STRINGS) -> DataFrame:
+    """``n`` made random strings, labelled as secrets; the same in every run."""
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [random_string(random.Random(k)) for k in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(made, pa.string()), pa.array([True] * len(made), pa.bool_())], names=["string", "secret"])
+
+    return spark.range(n).mapInArrow(make, "string string, secret boolean")
+
+
 def train_models(samples: DataFrame) -> np.ndarray | None:
     """Log-likelihood ratios of character pairs, random over ordinary, from ``samples(string, secret)``.
 
@@ -95,8 +140,7 @@ def train_models(samples: DataFrame) -> np.ndarray | None:
     totals[:, 10, 10] = 0
     if not totals.sum((1, 2)).all():
         return None
-    totals += _PRIOR
-    chances = np.log(totals / totals.sum(2, keepdims=True))
+    chances = np.log((1 - _EVEN) * totals / np.maximum(totals.sum(2, keepdims=True), 1) + _EVEN / 128)
     return (chances[1] - chances[0]).ravel()
 
 
@@ -163,7 +207,7 @@ def train_from_documents(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMEN
     """Train on the strings of about ``sample_documents`` documents, chosen by a hash of their id."""
     share = min(1.0, sample_documents / max(1, docs.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    return train_models(labelled_strings(docs.filter(chosen)))
+    return train_models(labelled_strings(docs.filter(chosen)).union(random_strings(docs.sparkSession)))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

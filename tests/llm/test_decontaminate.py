@@ -32,7 +32,7 @@ def test_alignment_scores_like_the_plain_algorithm():
 
 def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     items = [(k, " ".join(prose(40, 1000 + k)), "extra") for k in range(20)] + [(90, None, ""), (91, "", ""), (92, "two words", "")]
-    docs, expected = [(0, None, 1), (1, "", 1), (2, "two words", 1)], set()
+    docs, expected = [(0, None, 1), (1, "", 1), (2, "the two words", 1), (3, "words two", 1)], {(2, 92)}
     for k in range(60):
         words, own = prose(300, k), prose(40, 1000 + k % 20)
         if k < 40:
@@ -48,11 +48,25 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected
     texts = {d[0]: d[1] for d in docs}
     for r in found:
-        if r.doc_id < 30:
+        if 10 <= r.doc_id < 30:
             assert r.score == 1 and texts[r.doc_id][r.start:r.end].lower().replace(",", "") == items[r.item_id][1]
     assert {r.doc_id for r in drop_leaks(table, questions).collect()} == {d[0] for d in docs} - {d for d, _ in expected}
 
 
+def test_items_in_any_script_are_found_like_aligning_every_pair(spark):
+    source = random.Random(7)
+    chinese = ["".join(chr(source.randint(0x4E00, 0x9FA5)) for _ in range(60)) for _ in range(6)]
+    items = list(enumerate(chinese[:3] + [" ".join(prose(30, 5000 + k)) for k in range(5)]))
+    docs = [(0, chinese[3] + chinese[0] + chinese[4]), (1, f"before {chinese[1][:50]} after"), (2, chinese[5])]
+    docs += [(3 + k, " ".join(prose(60, 6000 + k) + (prose(30, 5000 + k)[5:] if k % 2 else []))) for k in range(8)]
+    ids = {}
+    split = lambda text: np.array([ids.setdefault(w, len(ids)) for w in (text.split() if text.isascii() else text.replace(" ", ""))])
+    scores = {(d, i): plain_alignment(split(item), split(text)) / len(split(item)) for d, text in docs for i, item in items}
+    found = {(r.doc_id, r.item_id): r.score for r in find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {pair: score for pair, score in scores.items() if score >= 0.5} and len(found) == 4
+
+
 def test_paraphrases_and_partial_quotes_are_found(spark):
     source = random.Random(6)
     items = [(k, " ".join(prose(n, 2000 + k))) for k, n in enumerate([25, 40, 80, 200, 400] * 6)]

@@ -31,6 +31,19 @@ def test_adverts_do_not_cut_off_short_texts_beside_them():
     assert extract(f"<article><h1>A headline</h1>{advert}{STORY}{advert}<p>The end.</p></article>", model) == f"A headline {TEXT} The end."
 
 
+def test_links_lists_and_tables_of_an_article_stay(spark):
+    menu = "<nav><ul>" + "<li><a href=x>Go there</a></li>" * 9 + "</ul></nav>"
+    rows = [(i, "u", f"{menu}<article>{STORY}</article>") for i in range(20)]
+    model = train_model(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    prose = " ".join(f"word{i}" if i % 10 else f"<a href=x>link{i}</a>" for i in range(160))
+    items = "".join(f"<li>item {i} of many</li>" for i in range(30)) + "<li>last</li>"
+    cells = "<table><tr><td>one two</td><td>3</td></tr><tr><td>end</td></tr></table>"
+    for body in (f"<p>{prose}</p>", f"<ul>{items}</ul>", f"<p>Some words before it</p>{cells}", f"<h2>Top</h2>{STORY}<h2>Bottom</h2>"):
+        plain = " ".join(html.unescape(re.sub("<[^>]+>", " ", body.replace("<b>", "").replace("</b>", ""))).split())
+        for page in (f"<article>{body}</article>", f"<main><p>Beside it</p><article>{body}</article></main>"):
+            assert extract(menu + page + menu, model) == ("Beside it " if "main" in page else "") + plain
+
+
 def test_odd_pages():
     assert extract("", MODEL) == extract("<p></p><nav>menu</nav>", MODEL) == ""
     assert extract("just  text & more", MODEL) == "just text & more"

@@ -62,5 +62,13 @@ def test_copies_of_one_sentence_and_of_unspaced_scripts_go(spark):
     assert refrain.startswith(found[9].strip()) and 20 <= len(found[9].split()) < 40  # the first occurrence stays whole
 
 
+def test_null_and_repeated_ids(spark):
+    one, two, three = sentences(12, 20), sentences(12, 21), sentences(12, 22)
+    rows = [(None, one), (5, one), (7, one), (3, two), (3, two), (None, three), (None, three), (8, None)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), run_dir(spark, "test")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in found) == sorted(
+        [(0, ""), (5, one), (7, ""), (3, two), (3, ""), (0, three), (0, ""), (8, "")])
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"), run_dir(spark, "test")).count() == 0
