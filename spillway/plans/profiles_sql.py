@@ -162,3 +162,15 @@ SELECT request_id, recipient, recipient_name, 'Your Job Recommendations' AS subj
   || '</ul><p>Best of luck!</p></body></html>' AS html
 FROM d
 """
+
+# New openings per day for each stored profile.
+DAILY_JOB_ALERTS_SQL = f"""
+WITH days AS (SELECT DISTINCT CAST(updated_at AS DATE) AS day FROM job_postings),
+stored AS (
+  SELECT day, email, request_id, job_role, job_location FROM days JOIN ({NORMALIZED_SQL}) ON received_at < day
+  QUALIFY row_number() OVER (PARTITION BY day, email ORDER BY received_at DESC, request_id DESC) = 1
+)
+SELECT day, email, request_id, count(*) AS new_jobs, list(job_id ORDER BY updated_at DESC, job_id)[:10] AS jobs
+FROM stored s JOIN job_postings p ON s.job_role = p.job_role AND s.job_location = p.location AND CAST(p.updated_at AS DATE) = s.day
+GROUP BY ALL
+"""

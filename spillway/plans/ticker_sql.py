@@ -124,3 +124,16 @@ WITH daily AS (
 )
 SELECT *, stddev_samp(daily_return) OVER (PARTITION BY symbol ORDER BY day ROWS 19 PRECEDING) AS volatility_20d FROM returns
 """
+
+# Prices compared with the last one on each other exchange.
+EXCHANGE_GAPS_SQL = f"""
+WITH t AS (SELECT * FROM ({DECODE_SQL}) WHERE symbol IS NOT NULL AND exchange IS NOT NULL AND trade_time IS NOT NULL AND price IS NOT NULL),
+x AS (SELECT DISTINCT symbol, exchange AS other_exchange FROM t),
+m AS (
+  SELECT symbol, exchange, other_exchange, price, last_value(CASE WHEN exchange = other_exchange THEN price END IGNORE NULLS) OVER (
+    PARTITION BY symbol, other_exchange ORDER BY trade_time, topic, partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last
+  FROM t JOIN x USING (symbol)
+)
+SELECT symbol, exchange, other_exchange, count(*) AS comparisons, avg(abs(price - last)) AS mean_gap, max(abs(price - last)) AS max_gap
+FROM m WHERE exchange <> other_exchange AND last IS NOT NULL GROUP BY ALL
+"""

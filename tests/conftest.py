@@ -20,6 +20,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 TABLES = [
     "forecast_responses", "forecast_landed", "ad_stage_lines", "order_file_lines", "file_notifications",
     "quote_messages", "profile_requests", "job_postings", "legacy_orders", "migrated_orders",
+    "forecast_api_replies",
 ]
 
 

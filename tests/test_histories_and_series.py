@@ -7,13 +7,14 @@ import pytest
 from conftest import assert_same, duck, spark_rows
 from spillway.functions.numbers import exact_value
 from spillway.operators.upsert import change_history
-from spillway.plans import marketing, marketing_sql, orders, orders_sql, ticker, ticker_sql, weather, weather_sql
+from spillway.plans import marketing, marketing_sql, orders, orders_sql, profiles, profiles_sql, ticker, ticker_sql, weather, weather_sql
 
 
 @pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
 @pytest.mark.parametrize("job, sql", [
     (marketing.ad_history_job, marketing_sql.AD_HISTORY_SQL), (weather.forecast_skill_job, weather_sql.FORECAST_SKILL_SQL),
-    (ticker.daily_volatility_job, ticker_sql.DAILY_VOLATILITY_SQL), (orders.stage_copy_job, orders_sql.STAGE_COPY_SQL)])
+    (ticker.daily_volatility_job, ticker_sql.DAILY_VOLATILITY_SQL), (orders.stage_copy_job, orders_sql.STAGE_COPY_SQL),
+    (ticker.exchange_gaps_job, ticker_sql.EXCHANGE_GAPS_SQL), (profiles.daily_job_alerts_job, profiles_sql.DAILY_JOB_ALERTS_SQL)])
 def test_jobs_match_sql(spark, request, job, sql, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
