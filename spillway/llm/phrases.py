@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ COVERED = 80  # percent of a phrase's occurrences that lie in one longer phrase
 TRIE_PHRASES = 500_000  # phrases in one trie; more take further tries and passes
 FILTER_BITS = 27  # 16 MB for each length
 SEEN = 1_000_000
+SHARES = (1 / 64, 1 / 8, 1)  # of the documents, for spelling phrases out in turns
+KNOWN_BITS = 21  # 16 MB of phrases that an earlier turn has spelled
 DIGIT = 1024  # a word is two steps in a trie, so that few children of a node lie far apart
 
 _SEPARATORS = np.zeros(256, bool)
@@ -89,7 +92,8 @@ def _frequent_hashes(docs: DataFrame, filters: list[np.ndarray], bits: int, leas
 def candidates(docs: DataFrame, folder: str, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
     """``lang, phrase`` of all phrases that may occur ``least`` times in ``docs(lang, text)``, and of few others.
 
-    Every phrase within a candidate is one too.
+    Every phrase within a candidate is one too.  Small shares of the documents spell out the widespread phrases first, so
+    that later tasks need not repeat them; the last turn reads all documents and spells whatever is not known by then.
     """
     spark = docs.sparkSession
     bits = range_bits((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6)
@@ -101,40 +105,60 @@ def candidates(docs: DataFrame, folder: str, longest: int = LONGEST, least: int
             found[r.range] = np.frombuffer(r.bitmap, np.uint8)
         filters.append(found.ravel())
     shared = spark.sparkContext.broadcast(filters)
+    known = np.zeros(1 << KNOWN_BITS, np.int64)
+    known[0] = -1  # no phrase of this place
+    for turn, share in enumerate(SHARES):
+        some = docs if share == 1 else docs.filter(F.rand(turn) < share)
+        before = spark.sparkContext.broadcast(known)
+        path = f"{folder}/spelled/turn={turn}"
+        (_spelled_phrases(some, shared, before, bits).groupBy("key", "mark", "lang", "phrase").agg(F.count("*").alias("tasks"))
+         .write.parquet(path))
+        before.destroy()
+        if share < 1:
+            place = F.col("mark").bitwiseAND(len(known) - 1)
+            marks = spark.read.parquet(path).groupBy(place).agg(F.max_by("mark", "tasks").alias("mark")).select("mark").toArrow()
+            marks = marks["mark"].to_numpy()
+            known[marks & (len(known) - 1)] = marks
+    keys = spark.read.parquet(f"{folder}/frequent").select(F.explode("keys").alias("key"))
+    (spark.read.parquet(f"{folder}/spelled").join(keys, "key", "left_semi").select("lang", "phrase").distinct()
+     .write.parquet(f"{folder}/candidates"))
+    shared.destroy()
+    return spark.read.parquet(f"{folder}/candidates")
+
+
+def _spelled_phrases(docs: DataFrame, filters: Broadcast, known: Broadcast, bits: int) -> DataFrame:
+    """The phrases of ``docs`` that ``filters`` let pass, about once from each task: ``key, mark, lang, phrase``.
 
+    ``mark`` is a hash of phrase and language.  Phrases whose mark stands at its place in ``known`` are left out.
+    """
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in pieces(batches):
             langs = batch.column("lang").to_pylist()
             salts = {lang: mix(np.array([hash_of(lang)], np.uint64))[0] for lang in set(langs)}
             by_row = np.array([salts[lang] for lang in langs], np.uint64)
-            rows: list[tuple[int, str, str]] = []
+            rows: list[tuple[int, int, str, str]] = []
             for low, high in chunks(batch.column("text")):
                 words = Words(batch.column("text").slice(low, high - low))
-                for size, places, hashes in words.phrases(shared.value[:-1]):
-                    some = _has(shared.value[size - 2], hashes)
+                for size, places, hashes in words.phrases(filters.value[:-1]):
+                    some = _has(filters.value[size - 2], hashes)
                     places, hashes = places[some], hashes[some]
-                    marks, first = np.unique(mix(hashes ^ by_row[low + words.rows[places]]), return_index=True)
+                    marks = mix(hashes ^ by_row[low + words.rows[places]]).astype(np.int64)
+                    new = np.flatnonzero(known.value[marks & (len(known.value) - 1)] != marks)
+                    marks, first = np.unique(marks[new], return_index=True)
                     if len(seen) > SEEN:
                         seen.clear()
-                    for mark, i in zip(marks.tolist(), first.tolist()):
+                    for mark, i in zip(marks.tolist(), new[first].tolist()):
                         if mark in seen:
                             continue
                         seen.add(mark)
                         a, b = words.starts[places[i]], words.ends[places[i] + size - 1] + 1
                         phrase = b" ".join(words.data[a:b].tobytes().lower().split()).decode()
-                        rows.append((int(hashes[i] >> np.uint64(32 - bits)), langs[low + words.rows[places[i]]], phrase))
+                        rows.append((int(hashes[i] >> np.uint64(32 - bits)), mark, langs[low + words.rows[places[i]]], phrase))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["key", "lang", "phrase"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["key", "mark", "lang", "phrase"])
 
-    # every task spells a phrase once, so they are made distinct before they meet the keys
-    (docs.select("lang", "text").mapInArrow(texts_of, "key long, lang string, phrase string").distinct()
-     .write.parquet(f"{folder}/spelled"))
-    keys = spark.read.parquet(f"{folder}/frequent").select(F.explode("keys").alias("key"))
-    (spark.read.parquet(f"{folder}/spelled").join(keys, "key", "left_semi").select("lang", "phrase")
-     .write.parquet(f"{folder}/candidates"))
-    shared.destroy()
-    return spark.read.parquet(f"{folder}/candidates")
+    return docs.select("lang", "text").mapInArrow(texts_of, "key long, mark long, lang string, phrase string")
 
 
 def hash_of(text: str) -> int:
