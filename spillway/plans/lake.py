@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spillway.operators.field_types import json_field_types
 from spillway.plans.ticker import archive_rows, distinct_messages
 from spillway.session import read_table, run_dir
 from spillway.sources.catalog import crawl_table, query_files
@@ -56,3 +57,12 @@ def adhoc_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = land_archive(read_table(spark, data_dir, "quote_messages"), f"{run_dir(spark, 'lake-adhoc')}/ticks",
                         files_per_day=1)
     return query_files(spark, EXCHANGE_ACTIVITY_SQL, {"ticks": ("json", path)})
+
+
+def json_field_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the raw ticks, forecasts and profile forms with the types it takes."""
+    raw = [("ticks", "quote_messages", "value"), ("forecasts", "forecast_responses", "body"), ("profiles", "profile_requests", "event")]
+    ticks, forecasts, forms = (
+        read_table(spark, data_dir, table).select(F.lit(source).alias("source"), F.col(column).cast("binary").alias("document"))
+        for source, table, column in raw)
+    return json_field_types(ticks.union(forecasts).union(forms))

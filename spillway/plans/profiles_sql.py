@@ -174,3 +174,21 @@ SELECT day, email, request_id, count(*) AS new_jobs, list(job_id ORDER BY update
 FROM stored s JOIN job_postings p ON s.job_role = p.job_role AND s.job_location = p.location AND CAST(p.updated_at AS DATE) = s.day
 GROUP BY ALL
 """
+
+# Requests connected by matches in two of name, email and phone.
+PERSON_GROUPS_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT request_id, email AS given, NULLIF(NULLIF(lower(trim(name, ' ')), ''), 'unknown') AS name,
+    NULLIF(lower(trim(email, ' ')), '') AS email, NULLIF(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone
+  FROM ({NORMALIZED_SQL})
+), m AS (
+  SELECT a.request_id AS a, b.request_id AS b FROM p a JOIN p b ON a.name = b.name AND a.email = b.email
+  UNION SELECT a.request_id, b.request_id FROM p a JOIN p b ON a.name = b.name AND a.phone = b.phone
+  UNION SELECT a.request_id, b.request_id FROM p a JOIN p b ON a.email = b.email AND a.phone = b.phone
+), reached AS (
+  SELECT request_id AS a, request_id AS b FROM p
+  UNION SELECT r.a, m.b FROM reached r JOIN m ON r.b = m.a
+), g AS (SELECT a AS request_id, min(b) AS person_id FROM reached GROUP BY a)
+SELECT request_id, person_id, count(*) OVER w AS requests, count(DISTINCT given) OVER w AS emails
+FROM g JOIN p USING (request_id) WINDOW w AS (PARTITION BY person_id)
+"""

@@ -31,6 +31,7 @@ from spillway.operators.sample import sample_n
 from spillway.operators.upsert import latest_per_key
 from spillway.session import job_dir, path_exists, read_table, run_dir
 from spillway.sinks.files import write_version
+from spillway.streaming.alerts import alert_stream, alerts_so_far
 from spillway.streaming.live import current_result, live_query
 from spillway.streaming.runner import run_to_end
 from spillway.streaming.sources import subscribe, table_stream
@@ -411,6 +412,14 @@ def live_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_result(spark, f"{out}/result")
 
 
+def price_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades whose price had moved 5% since the symbol's last alert, found by a streaming query over the topic."""
+    out = job_dir(spark, "ticks-alerts", data_dir)
+    stream = table_stream(spark, data_dir, "quote_messages").dropDuplicates(MESSAGE_KEY)
+    alert_stream(decode_ticks(archive_rows(stream)), f"{out}/alerts", f"{out}/checkpoint")
+    return alerts_so_far(spark, f"{out}/alerts")
+
+
 def price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile price per symbol."""
     return price_quantiles(ticks(_messages(spark, data_dir)))
