@@ -40,6 +40,7 @@ SIMILARITY = (3, 4)  # 0.75
 FREQUENT = 32  # a shingle of more documents is frequent
 PAIRED_SIZE = 192  # sets of at most this size use pairs of frequent shingles
 HISTOGRAM = 256
+FIRST_KEYS = 4  # frequent keys at which all documents meet
 BLOCK = 1000  # documents compared with as many others at once
 NUMBER = "_row_number"
 
@@ -191,6 +192,38 @@ def _links_across(members: DataFrame, index: DataFrame) -> DataFrame:
     return asked.union(asking).groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def _frequent_meetings(nodes: DataFrame, folder: str) -> DataFrame:
+    """Pairs ``a, b`` that connect all documents of ``nodes(doc_id, frequent)`` which share a frequent key, directly or over others.
+
+    Around a key, every document meets one, that with most frequent shingles.  All keys of near copies would bring the same
+    documents together again and again.  So documents meet at their first few keys, and at the others only one of each
+    group that is connected by then.
+    """
+    spark = nodes.sparkSession
+    # documents with the same keys have the same centres, so each list of keys is looked up once
+    listed = ["list_a", "list_b"]
+    nodes = nodes.select("doc_id", "frequent", F.xxhash64("frequent").alias("list_a"), F.xxhash64(F.lit(1), "frequent").alias("list_b"))
+    (nodes.groupBy(*listed).agg(F.first("frequent").alias("frequent"), F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
+     .write.parquet(f"{folder}/key_lists"))
+    lists = spark.read.parquet(f"{folder}/key_lists").withColumn("n", F.size("frequent"))
+    pair = [F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")]
+
+    keys = lists.select(*listed, "x", "y", "n", F.explode(F.slice(F.sort_array("frequent"), 1, FIRST_KEYS)).alias("key"))
+    centres = (keys.groupBy("key").agg(F.max(F.struct("n", "y"))["y"].alias("a"), F.min("x").alias("x"), F.max("y").alias("y"))
+               .filter("x < y").select("key", "a"))
+    around = keys.select(*listed, "key").join(centres, "key").select(*listed, "a").distinct()
+    (join_spread(nodes.select("doc_id", *listed), around, listed).filter("doc_id != a").select(*pair).distinct()
+     .write.parquet(f"{folder}/first_meetings"))
+    met = spark.read.parquet(f"{folder}/first_meetings")
+
+    groups = connected_components(met, f"{folder}/groups").select(F.col("node").alias("x"), F.col("component_id").alias("group"))
+    (lists.join(groups, "x", "left").select(F.coalesce("group", "x").alias("group"), "n", "y", F.explode("frequent").alias("key"))
+     .groupBy("key", "group").agg(F.max(F.struct("n", "y")).alias("top")).write.parquet(f"{folder}/group_keys"))
+    keys = spark.read.parquet(f"{folder}/group_keys")
+    centres = keys.groupBy("key").agg(F.max("top")["y"].alias("a"), F.count("*").alias("groups")).filter("groups > 1").select("key", "a")
+    return met.union(keys.select("key", F.col("top.y").alias("doc_id")).join(centres, "key").filter("doc_id != a").select(*pair)).distinct()
+
+
 def link_documents(docs: DataFrame, folder: str, common: int = FREQUENT, paired: int = PAIRED_SIZE) -> DataFrame:
     """Components of near duplicates among ``docs(doc_id, text)``.
 
@@ -224,18 +257,7 @@ def link_documents(docs: DataFrame, folder: str, common: int = FREQUENT, paired:
     later = lambda a, i: F.transform(F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("a"), b.alias("b")))
     pairs = members.select(F.explode(F.flatten(F.transform("ids", later))).alias("p")).select("p.*")
 
-    # around a frequent key, compare with one document first, the one with most frequent shingles;
-    # documents with the same keys have the same centres, so each list of keys is looked up once
-    listed = ["list_a", "list_b"]
-    nodes = index.filter(F.size("frequent") > 0).select("doc_id", "frequent", F.xxhash64("frequent").alias("list_a"),
-                                                        F.xxhash64(F.lit(1), "frequent").alias("list_b"))
-    lists = nodes.groupBy(*listed).agg(F.first("frequent").alias("frequent"), F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
-    keys = stored(lists, "key_lists").select(*listed, "x", "y", F.size("frequent").alias("n"), F.explode("frequent").alias("key"))
-    centres = (keys.groupBy("key").agg(F.max(F.struct("n", "y"))["y"].alias("a"), F.min("x").alias("x"), F.max("y").alias("y"))
-               .filter("x < y").select("key", "a"))
-    around = keys.select(*listed, "key").join(centres, "key").select(*listed, "a").distinct()
-    spokes = stored(join_spread(nodes.select("doc_id", *listed), around, listed).filter("doc_id != a").select(
-        F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), "spokes")
+    spokes = stored(_frequent_meetings(index.filter(F.size("frequent") > 0), folder), "spokes")
     links = stored(_verified(stored(pairs.union(spokes).distinct(), "candidates"), index), "links")
     known = connected_components(links, f"{folder}/components")
     clusters = connected_components(spokes, f"{folder}/clusters").select(

@@ -80,6 +80,23 @@ def test_similar_sets_always_share_a_key():
         assert len(np.intersect1d(*keys))
 
 
+def test_near_copies_meet_at_few_of_their_keys(spark):
+    # made-up texts: copies of one text with a word changed in each
+    source = random.Random(5)
+    words = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(200):
+        own = list(words)
+        own[source.randrange(len(own))] = f"edit{k}"
+        texts.append(" ".join(own))
+    folder = run_dir(spark, "test")
+    found = near_duplicates.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder)
+    assert {r.component_id for r in found.collect()} == {0}
+    keys = sum(len(r.frequent) for r in spark.read.parquet(f"{folder}/key_lists").collect())
+    shared = spark.read.parquet(f"{folder}/group_keys").groupBy("key").count().filter("count > 1")
+    assert 20 * sum(r["count"] for r in shared.collect()) < keys
+
+
 def test_components_of_long_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100 + i, 100) for i in range(40)] + [(7, 7), (None, 3), (200, 201), (200, 201)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), run_dir(spark, "test")).collect()
