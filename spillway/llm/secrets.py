@@ -13,7 +13,7 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,53 +77,47 @@ def composed_names(words: list[str], source: random.Random) -> Iterator[str]:
             yield "_-/"[style - 2].join(own)
 
 
-def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Strings of ``docs(text)`` with a label: ``string, secret``.
+def _labelled_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings of texts with a label: ``string, secret``.
 
     What the direct forms match is secret; words, identifiers and numbers of
     eight characters or more elsewhere are not, nor are names composed of the text's words.
     """
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            strings, labels = [], []
-            for text in batch.column(0).to_pylist():
-                end = 0
-                for start, kind, stop in [*known_forms(text or ""), (len(text or ""), 0, 0)]:
-                    plain = _WORD.findall(text or "", end, max(start, end))
-                    strings += plain
-                    labels += [False] * len(plain)
-                    if stop:
-                        value = _ASSIGN.match(text, start) if kind == 0 else None
-                        strings.append(value[1] if value else text[start:stop])
-                        labels.append(True)
-                    end = max(end, stop)
-                names = list(composed_names(_LETTERS.findall(text or ""), random.Random(len(text or ""))))
-                strings += names
-                labels += [False] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(strings, pa.string()), pa.array(labels, pa.bool_())],
-                                             names=["string", "secret"])
-
-    return docs.select("text").mapInArrow(label, "string string, secret boolean")
-
-
-def random_strings(spark: SparkSession, n: int = RANDOM_STRINGS) -> DataFrame:
-    """``n`` made random strings, labelled as secrets; the same in every run."""
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [random_string(random.Random(k)) for k in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.string()), pa.array([True] * len(made), pa.bool_())], names=["string", "secret"])
-
-    return spark.range(n).mapInArrow(make, "string string, secret boolean")
-
-
-def train_models(samples: DataFrame) -> np.ndarray | None:
-    """Log-likelihood ratios of character pairs, random over ordinary, from ``samples(string, secret)``.
-
-    Null strings and labels are left out.  None if either kind of string is missing.
+    for batch in pieces(batches):
+        strings, labels = [], []
+        for text in batch.column(0).to_pylist():
+            end = 0
+            for start, kind, stop in [*known_forms(text or ""), (len(text or ""), 0, 0)]:
+                plain = _WORD.findall(text or "", end, max(start, end))
+                strings += plain
+                labels += [False] * len(plain)
+                if stop:
+                    value = _ASSIGN.match(text, start) if kind == 0 else None
+                    strings.append(value[1] if value else text[start:stop])
+                    labels.append(True)
+                end = max(end, stop)
+            names = list(composed_names(_LETTERS.findall(text or ""), random.Random(len(text or ""))))
+            strings += names
+            labels += [False] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(strings, pa.string()), pa.array(labels, pa.bool_())],
+                                         names=["string", "secret"])
+
+
+def _random_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A made random string for each number, labelled as secret; the same in every run."""
+    for batch in batches:
+        made = [random_string(random.Random(k)) for k in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(made, pa.string()), pa.array([True] * len(made), pa.bool_())], names=["string", "secret"])
+
+
+def _pair_counts(rows: DataFrame, strings_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
+    """Counts of character pairs by task in the strings that ``strings_of`` makes of ``rows``: ``kind, pair, n``.
+
+    Strings are made and counted in one step, as two would keep twice as many Python processes in memory.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 128 * 128), np.int64)
-        for batch in pieces(batches):
+        for batch in pieces(strings_of(batches)):
             secret = np.array(batch.column(1).to_pylist(), bool)
             for kind in (0, 1):
                 strings = [s for s, is_secret in zip(batch.column(0).to_pylist(), secret) if is_secret == kind]
@@ -132,10 +126,13 @@ def train_models(samples: DataFrame) -> np.ndarray | None:
         yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(pairs), pa.array(totals[kinds, pairs])],
                                          names=["kind", "pair", "n"])
 
-    counted = (samples.select("string", "secret").dropna().mapInArrow(count, "kind long, pair long, n long")
-               .groupBy("kind", "pair").agg(F.sum("n").alias("n")).collect())
+    return rows.mapInArrow(count, "kind long, pair long, n long")
+
+
+def _ratios(counts: DataFrame) -> np.ndarray | None:
+    """Log-likelihood ratios from ``counts(kind, pair, n)``."""
     totals = np.zeros((2, 128, 128))
-    for r in counted:
+    for r in counts.groupBy("kind", "pair").agg(F.sum("n").alias("n")).collect():
         totals[r.kind].flat[r.pair] = r.n
     totals[:, 10, 10] = 0
     if not totals.sum((1, 2)).all():
@@ -144,6 +141,14 @@ def train_models(samples: DataFrame) -> np.ndarray | None:
     return (chances[1] - chances[0]).ravel()
 
 
+def train_models(samples: DataFrame) -> np.ndarray | None:
+    """Log-likelihood ratios of character pairs, random over ordinary, from ``samples(string, secret)``.
+
+    Null strings and labels are left out.  None if either kind of string is missing.
+    """
+    return _ratios(_pair_counts(samples.select("string", "secret").dropna()))
+
+
 def _pairs(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("ascii", "replace"), np.uint8).astype(np.intp)
     return codes[:-1] * 128 + codes[1:]
@@ -203,11 +208,17 @@ def mask_secrets(docs: DataFrame, ratios: np.ndarray | None) -> DataFrame:
     return docs.mapInArrow(apply, docs.schema)
 
 
-def train_from_documents(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> np.ndarray | None:
-    """Train on the strings of about ``sample_documents`` documents, chosen by a hash of their id."""
+def training_counts(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """Counts of character pairs in the strings of about ``sample_documents`` documents, chosen by a hash of their id, and in made ones."""
     share = min(1.0, sample_documents / max(1, docs.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    return train_models(labelled_strings(docs.filter(chosen)).union(random_strings(docs.sparkSession)))
+    return _pair_counts(docs.filter(chosen).select("text"), _labelled_strings).union(
+        _pair_counts(docs.sparkSession.range(RANDOM_STRINGS), _random_strings))
+
+
+def train_from_documents(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> np.ndarray | None:
+    """Train on the strings of about ``sample_documents`` documents and on made random ones."""
+    return _ratios(training_counts(docs, sample_documents))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
