@@ -16,9 +16,9 @@ more.  Documents that share a key are candidates; each candidate pair is
 verified on the complete sets, after a bound from small histograms has removed
 most wrong ones.
 
-Documents with equal sets are one node.  Around a frequent key, all documents
-are first compared with one of them.  What is still in different components
-after that is compared in blocks.
+Documents with equal sets are one node.  Around the first few of their frequent
+keys, all documents are first compared with one of them.  What is still in
+different components after that is compared in blocks.
 """
 
 from __future__ import annotations
