ticker_exchange_gaps: decode ticks once, before copies are dropped

Symptom: The job shuffled raw JSON messages to find copies and decoded each of them four times afterwards.
Evidence: On 0.02 GB of messages the four stages that decoded took 36 to 46 task seconds each, and each read 33 MB of payloads from the shuffle.
Fix: ticks() decodes messages where they are read and then drops copies. Only the typed fields in use are shuffled, and all branches of a plan share them. A reject still counts if it is the first copy of a message.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2043 -> 559 s, shuffle 0.59 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 10625 -> 1969 s, shuffle 3.37 -> 2.45 GB, spill 2.00 -> 2.71 GB, read 0.88 -> 0.88 GB, longest task 89 -> 47 s, peak JVM execution memory of a task 1177 -> 1177 MB; with hot keys, at 1 GB of input CPU 2190 -> 474 s, shuffle 0.59 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -53,10 +53,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def archive_rows(messages: DataFrame) -> DataFrame:
-    """Valid messages as archive rows: key columns, broker timestamp and the payload text unchanged."""
-    return (messages.filter(_valid(F.col("value")))
-            .select(*MESSAGE_KEY, "timestamp", F.col("value").cast("string").alias("payload")))
+def archive_rows(messages: DataFrame, keep_rejects: bool = False) -> DataFrame:
+    """Valid messages as archive rows: key columns, broker timestamp and the payload text unchanged.
+
+    With ``keep_rejects`` the other messages stay too, with a null payload.
+    """
+    valid, payload = _valid(F.col("value")), F.col("value").cast("string")
+    if keep_rejects:
+        return messages.select(*MESSAGE_KEY, "timestamp", F.when(valid, payload).alias("payload"))
+    return messages.filter(valid).select(*MESSAGE_KEY, "timestamp", payload.alias("payload"))
 
 
 def reject_rows(messages: DataFrame) -> DataFrame:
@@ -74,11 +79,11 @@ def _typed(v: Column, key: str, kinds: list[str], spark_type: str) -> Column:
     return F.when(variant_kind(field).isin(kinds), F.try_variant_get(field, "$", spark_type))
 
 
-def decode_ticks(archive: DataFrame) -> DataFrame:
-    """Typed trades from archived payloads; a missing key, JSON null or wrong type gives NULL."""
+def decode_ticks(archive: DataFrame, *kept: str) -> DataFrame:
+    """Typed trades from archived payloads, and the columns ``kept``; a missing key, JSON null or wrong type gives NULL."""
     v = F.col("_fields")
     fields = F.from_json("payload", ", ".join(f"{name} variant" for name in TICK_FIELDS))  # takes repeated keys too
-    return archive.select(*MESSAGE_KEY, "timestamp", fields.alias("_fields")).select(
+    return archive.select(*MESSAGE_KEY, "timestamp", *kept, fields.alias("_fields")).select(
         *MESSAGE_KEY, F.col("timestamp").alias("broker_time"),
         _typed(v, "symbol", ["STRING"], "string").alias("symbol"),
         _typed(v, "company", ["STRING"], "string").alias("company"),
@@ -87,12 +92,18 @@ def decode_ticks(archive: DataFrame) -> DataFrame:
         _typed(v, "side", ["STRING"], "string").alias("side"),
         _typed(v, "exchange", ["STRING"], "string").alias("exchange"),
         parse_micros_ntz(_typed(v, "trade_time", ["STRING"], "string")).alias("trade_time"),
+        *kept,
     )
 
 
 def ticks(messages: DataFrame) -> DataFrame:
-    """Decoded trades of every distinct valid message."""
-    return decode_ticks(archive_rows(distinct_messages(messages)))
+    """Decoded trades of every distinct valid message.
+
+    Messages are decoded where they are read, so only the typed fields in use are shuffled to find copies, and a plan
+    that reads the trades several times decodes them once.  Rejects are left out last: one may be the copy that counts.
+    """
+    rows = archive_rows(messages, keep_rejects=True).withColumn("valid", F.col("payload").isNotNull())
+    return distinct_messages(decode_ticks(rows, "valid")).filter("valid").drop("valid")
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:

@@ -40,6 +40,21 @@ def test_decode_matches_sql(decoded, con):
     assert_same(decoded, con, ticker_sql.DECODE_SQL)
 
 
+def test_first_copy_of_a_message_counts_valid_or_not(spark):
+    # messages made up for this test; the second copy of offset 1 and of the null offset differs from the first
+    tick = lambda price: json.dumps({"symbol": "A", "price": price, "trade_time": "2025-01-02 03:04:05.000006"}).encode()
+    sent = [(0, tick(1)), (0, tick(1)), (1, b"{broken"), (1, tick(2)), (None, tick(3)), (None, b"[]"), (2, b"{}"), (3, b"\xff")]
+    rows = [(None, value, "t", 0, offset, None) for offset, value in sent]
+    found = ticker.ticks(spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1))
+    assert found.columns == [*ticker.MESSAGE_KEY, "broker_time", *ticker.TICK_FIELDS]
+    assert spark_rows(found.select("offset", "price")) == sorted([(0, 1.0), (None, 3.0), (2, None)], key=repr)
+
+
+def test_payloads_are_decoded_before_messages_are_shuffled(messages):
+    plan = ticker.ticks(messages).select("symbol")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.index("Exchange ") < plan.index("from_json")
+
+
 def test_offset_audit_matches_sql(messages, con):
     assert_same(ticker.offset_audit(messages), con, ticker_sql.OFFSET_AUDIT_SQL)
 
