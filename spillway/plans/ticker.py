ticker_exchange_gaps: list days and exchanges from the daily closes

Symptom: Besides the comparison itself, three branches of the plan read all trades from the shuffle: for daily closes, for the days and for the exchanges of each symbol.
Evidence: On 0.02 GB of messages the plan had 14 exchanges and read 114 MB of shuffled data for 54 MB written. On small input it also broadcast trades.
Fix: Days and exchanges come from the daily closes, which are computed once. Trades are dealt out by symbol and day before they are set beside other exchanges, so the multiplied rows never move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2043 -> 559 s, shuffle 0.59 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 10625 -> 1969 s, shuffle 3.37 -> 2.45 GB, spill 2.00 -> 2.71 GB, read 0.88 -> 0.88 GB, longest task 89 -> 47 s, peak JVM execution memory of a task 1177 -> 1177 MB; with hot keys, at 1 GB of input CPU 2190 -> 474 s, shuffle 0.59 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -176,22 +176,23 @@ def daily_volatility(decoded: DataFrame, days: int = 20) -> DataFrame:
 def exchange_gaps(decoded: DataFrame) -> DataFrame:
     """How far each trade's price lies from the symbol's last price on every other exchange, per pair of exchanges.
 
-    Every trade is set beside each exchange of its symbol, and a window finds the last price there.  Windows cover one
-    day, so a symbol with most trades is spread over as many tasks as it has days and exchanges; prices of
+    Every trade is set beside each exchange of its symbol, and a window finds the last price there.  Trades are dealt out
+    once, by symbol and day, so a symbol with most trades is spread over as many tasks as it has days; prices of
     earlier days come from a small table of daily closes.
     """
     order = ["trade_time", "topic", "partition", "offset"]
     trades = (decoded.dropna(subset=["symbol", "exchange", "trade_time", "price"])
               .select("symbol", "exchange", "price", *order, F.to_date("trade_time").alias("day")))
-    closes = trades.groupBy("symbol", F.col("exchange").alias("other_exchange"), "day").agg(F.max_by("price", F.struct(*order)).alias("close"))
-    exchanges = closes.select("symbol", "other_exchange").distinct()
-    days = closes.select("symbol", "day").distinct()
+    closes = trades.groupBy("symbol", "exchange", "day").agg(F.max_by("price", F.struct(*order)).alias("close"))
+    exchanges = F.collect_set("exchange").over(Window.partitionBy("symbol"))
+    closes = (closes.select("*", exchanges.alias("exchanges")).select("*", F.explode("exchanges").alias("other_exchange"))
+              .groupBy("symbol", "other_exchange", "day")
+              .agg(F.max(F.when(F.col("exchange") == F.col("other_exchange"), F.col("close"))).alias("close")))
     earlier = Window.partitionBy("symbol", "other_exchange").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before = days.join(exchanges, "symbol").join(closes, ["symbol", "other_exchange", "day"], "left").select(
-        "symbol", "other_exchange", "day", F.last("close", ignorenulls=True).over(earlier).alias("carried"))
+    before = closes.select("symbol", "other_exchange", "day", F.last("close", ignorenulls=True).over(earlier).alias("carried"))
     today = Window.partitionBy("symbol", "other_exchange", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     there = F.when(F.col("exchange") == F.col("other_exchange"), F.col("price"))
-    compared = trades.join(before, ["symbol", "day"]).withColumn(
+    compared = trades.repartition("symbol", "day").join(before, ["symbol", "day"]).withColumn(
         "last", F.coalesce(F.last(there, ignorenulls=True).over(today), "carried"))
     gap = F.abs(F.col("price") - F.col("last"))
     return (compared.filter("exchange != other_exchange and last is not null").groupBy("symbol", "exchange", "other_exchange")

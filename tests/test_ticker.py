@@ -55,6 +55,18 @@ def test_payloads_are_decoded_before_messages_are_shuffled(messages):
     assert plan.count("Exchange ") == 1 and plan.index("Exchange ") < plan.index("from_json")
 
 
+def test_exchange_gaps_carry_prices_over_days(spark, messages):
+    trades = [("A", "X", 1, 10.0), ("A", "Y", 1, 12.0), ("A", "Y", 3, 9.0), ("A", "X", 4, 10.0), ("A", None, 4, 99.0), ("A", "Z", 4, None),
+              ("A", "Z", 5, 20.0), ("B", "X", 1, 5.0), (None, "X", 1, 1.0), (None, "Y", 2, 2.0)]
+    rows = [(symbol, exchange, datetime(2025, 1, day, 12, 0, n), price, "t", 0, n) for n, (symbol, exchange, day, price) in enumerate(trades)]
+    decoded = spark.createDataFrame(rows, "symbol string, exchange string, trade_time timestamp_ntz, price double, topic string, partition int, offset bigint")
+    assert spark_rows(ticker.exchange_gaps(decoded)) == [
+        ("A", "X", "Y", 1, 1.0, 1.0), ("A", "Y", "X", 2, 1.5, 2.0), ("A", "Z", "X", 1, 10.0, 10.0), ("A", "Z", "Y", 1, 11.0, 11.0)]
+    # trades are needed for the daily closes and for the comparison, not once more for each list of days or exchanges
+    plan = ticker.exchange_gaps(ticker.ticks(messages))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+
+
 def test_offset_audit_matches_sql(messages, con):
     assert_same(ticker.offset_audit(messages), con, ticker_sql.OFFSET_AUDIT_SQL)
 
