ticker_minute_bars: decode ticks before the stream drops copies

Symptom: The stream shuffled whole JSON messages to find copies, although bars need only four fields of them.
Evidence: On 0.02 GB of messages that shuffle took 34 of the 89 MB written, and decoding after it took most of 37 task seconds.
Fix: The stream uses ticks(), which decodes messages where they are read and then drops copies, so only the typed fields that bars need are shuffled. A reject still counts if it is the first copy of a message.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1097 -> 889 s, shuffle 0.91 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 13 -> 28 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 4983 -> 2879 s, shuffle 5.08 -> 4.26 GB, spill 0.04 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 98 -> 64 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1029 -> 786 s, shuffle 0.91 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -328,8 +328,7 @@ def live_stats_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None
 
 def minute_bars_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Maintain OHLCV bars with late trades included (no watermark drops any trade)."""
-    decoded = decode_ticks(archive_rows(stream.dropDuplicates(MESSAGE_KEY)))
-    run_to_end(minute_bars(decoded), _append_batch(out_path), checkpoint, output_mode="update")
+    run_to_end(minute_bars(ticks(stream)), _append_batch(out_path), checkpoint, output_mode="update")
 
 
 def _append_batch(path: str):

@@ -148,6 +148,25 @@ def test_live_stats_and_bars_streams_match_batch(spark, messages, decoded, tmp_p
     assert spark_rows(bars) == spark_rows(ticker.minute_bars(decoded))
 
 
+def test_bars_stream_decodes_before_it_drops_copies(spark, tmp_path, monkeypatch):
+    # messages made up for this test; the second copy of offset 1 differs from the first
+    tick = lambda price: json.dumps({"symbol": "A", "price": price, "trade_time": "2025-01-02 03:04:05.000006"}).encode()
+    sent = [(0, tick(1)), (0, tick(1)), (1, b"{broken"), (1, tick(2)), (2, b"{}"), (None, tick(3)), (None, tick(4))]
+    rows = [(None, value, "t", 0, offset, None) for offset, value in sent]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "topic"))
+    plans, run = [], ticker.run_to_end
+
+    def keep_plan(stream, *rest, **options):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        run(stream, *rest, **options)
+
+    monkeypatch.setattr(ticker, "run_to_end", keep_plan)
+    ticker.minute_bars_stream(subscribe(spark, str(tmp_path / "topic")), str(tmp_path / "bars"), str(tmp_path / "cp"))
+    assert plans[0].index("Deduplicate") < plans[0].index("from_json")
+    bars = ticker.current_rows(spark, str(tmp_path / "bars"), ["symbol", "minute"])
+    assert spark_rows(bars.select("symbol", "low", "high", "trades")) == [("A", 1.0, 3.0, 2)]
+
+
 def test_publish_round_trip(spark, mid_dir):
     orders = read_table(spark, mid_dir, "legacy_orders")
     msgs = ticker.publish_rows(orders, "orders-feed", id_column="order_line_id")
