@@ -50,6 +50,12 @@ def _least_overlap(sizes):
     return -(-sizes * SIMILARITY[0] // SIMILARITY[1])
 
 
+def similar_sizes(ordered: np.ndarray, size: int) -> slice:
+    """Where the sizes of sets that may be similar to one of ``size`` lie among ``ordered`` sizes."""
+    least, most = _least_overlap(size), size * SIMILARITY[1] // SIMILARITY[0]
+    return slice(int(np.searchsorted(ordered, least)), int(np.searchsorted(ordered, most, side="right")))
+
+
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, the size of its shingle set and a 128-bit fingerprint of the set."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +149,7 @@ def _links_across(members: DataFrame, index: DataFrame) -> DataFrame:
     """Links between different components of a cluster, for ``members(doc_id, cluster, component)``.
 
     Documents outside a cluster's largest component are compared with all others
-    of the cluster, in blocks of ``BLOCK`` by ``BLOCK`` documents.  Histograms rule out most
+    of the cluster, in blocks of ``BLOCK`` by ``BLOCK`` documents.  Sizes and then histograms rule out most
     pairs, and pairs that a block has already connected are skipped, so a block
     returns fewer links than it has documents.
     """
@@ -151,9 +157,11 @@ def _links_across(members: DataFrame, index: DataFrame) -> DataFrame:
         rows = pa.Table.from_batches(batches).combine_chunks()
         ids, component, texts = rows["doc_id"].to_pylist(), rows["component"].to_pylist(), rows["text"]
         sizes = np.array(rows["size"].to_pylist())
-        cells = np.frombuffer(b"".join(rows["histogram"].to_pylist()), np.uint8).reshape(-1, HISTOGRAM).astype(np.int16)
+        cells = np.frombuffer(b"".join(rows["histogram"].to_pylist()), np.uint8).reshape(-1, HISTOGRAM)
         asking = np.array(rows["asking"].to_pylist(), bool)
         others, sets, joined, links = np.flatnonzero(~asking), {}, {}, []
+        others = others[np.argsort(sizes[others])]
+        other_sizes, other_cells = sizes[others], cells[others]
 
         def root(c: int) -> int:
             while c in joined:
@@ -166,13 +174,15 @@ def _links_across(members: DataFrame, index: DataFrame) -> DataFrame:
             return sets[k]
 
         for k in np.flatnonzero(asking).tolist():
-            total = sizes[others] + sizes[k]
-            shared = (total - np.abs(cells[others] - cells[k]).sum(1)) // 2
-            for j in others[SIMILARITY[1] * shared >= SIMILARITY[0] * (total - shared)].tolist():
+            near = similar_sizes(other_sizes, sizes[k])
+            total = other_sizes[near] + sizes[k]
+            apart = np.maximum(other_cells[near], cells[k]) - np.minimum(other_cells[near], cells[k])
+            shared = (total - apart.sum(1, dtype=np.int32)) // 2
+            for j in others[near][SIMILARITY[1] * shared >= SIMILARITY[0] * (total - shared)].tolist():
                 a, b = root(component[k]), root(component[j])
                 if a != b:
                     both = len(hashes(k)) + len(hashes(j))
-                    overlap = both - len(np.union1d(hashes(k), hashes(j)))
+                    overlap = len(np.intersect1d(hashes(k), hashes(j), assume_unique=True))
                     if SIMILARITY[1] * overlap >= SIMILARITY[0] * (both - overlap):
                         joined[a] = b
                         links.append((ids[k], ids[j]))

@@ -80,6 +80,13 @@ def test_similar_sets_always_share_a_key():
         assert len(np.intersect1d(*keys))
 
 
+def test_only_sets_of_similar_size_are_compared():
+    sizes = np.sort(np.repeat(np.arange(1, 90), 2))
+    for size in range(1, 90):
+        possible = [n for n in sizes.tolist() if 4 * min(n, size) >= 3 * max(n, size)]
+        assert sizes[near_duplicates.similar_sizes(sizes, size)].tolist() == possible
+
+
 def test_near_copies_meet_at_few_of_their_keys(spark):
     # made-up texts: copies of one text with a word changed in each
     source = random.Random(5)
